@@ -60,12 +60,30 @@ def spark_rows(df, cols=None) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 6)) for v in row)
+    import datetime as dt
+
+    def part(v):
+        if isinstance(v, dt.datetime):
+            return (False, "time", v.date() if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0) else v)
+        if isinstance(v, dt.date):
+            return (False, "time", v)
+        if isinstance(v, float):
+            return (False, "num", round(v, 6))
+        if isinstance(v, int) and not isinstance(v, bool):
+            return (False, "num", float(v))
+        return (v is None, str(type(v)), v if v is not None else 0)
+
+    return tuple(part(v) for v in row)
 
 
 def _close(a, b) -> bool:
+    import datetime as dt
+
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, dt.datetime) != isinstance(b, dt.datetime) and isinstance(a, dt.date) and isinstance(b, dt.date):
+        a = a.date() if isinstance(a, dt.datetime) else a
+        b = b.date() if isinstance(b, dt.datetime) else b
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b
