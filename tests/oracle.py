@@ -64,9 +64,9 @@ def _key(row):
 
     def part(v):
         if isinstance(v, dt.datetime):
-            return (False, "time", v.date() if (v.hour, v.minute, v.second, v.microsecond) == (0, 0, 0, 0) else v)
-        if isinstance(v, dt.date):
             return (False, "time", v)
+        if isinstance(v, dt.date):
+            return (False, "time", dt.datetime.combine(v, dt.time()))
         if isinstance(v, float):
             return (False, "num", round(v, 6))
         if isinstance(v, int) and not isinstance(v, bool):
@@ -101,3 +101,9 @@ def assert_matches_sql(df, root: str, sql: str) -> None:
     cols = df.columns
     expected = rows_of(duck(root, sql), cols)
     assert_same_multiset(spark_rows(df, cols), expected)
+
+
+def dimension_conflicts(root: str) -> bool:
+    """Whether the folder's symbol dimension has two different rows for one symbol."""
+    sql = "select count(*) from (select symbol from (select distinct * from symbol_dim where symbol is not null) group by symbol having count(*) > 1)"
+    return bool(duck(root, sql).iloc[0, 0])

@@ -3,7 +3,8 @@ import datetime as dt
 import pytest
 
 from candleworks.plans import reports
-from tests.oracle import assert_matches_sql, spark_rows
+from candleworks.sources.tables import ConflictingDimensionRows
+from tests.oracle import assert_matches_sql, dimension_conflicts, spark_rows
 
 CASES = [
     (reports.volume_share_24h_job, reports.VOLUME_SHARE_24H_SQL),
@@ -22,6 +23,18 @@ def test_report_matches_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
+JOINS_DIMENSION = {"volume_share_by_category_24h_job", "enrich_candles_job", "load_symbols_job"}
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_report_on_odd_rows(spark, odd, job, sql):
+    if job.__name__ in JOINS_DIMENSION and dimension_conflicts(odd):
+        with pytest.raises(ConflictingDimensionRows):
+            job(spark, odd).collect()
+        return
+    assert_matches_sql(job(spark, odd), odd, sql)
+
+
 def _candle(symbol, open_time, volume, ingested_at):
     close_time = open_time + dt.timedelta(milliseconds=999)
     return (symbol, open_time, close_time, 1.0, 1.0, 1.0, 1.0, volume, 1, ingested_at)
