@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from candleworks import schemas
 from candleworks.functions.time import partition_label, to_timestamp_literal
 from candleworks.operators import listing, watermarks
+from candleworks.operators.compaction import rewrite_buckets
 from candleworks.operators.dedup import dedup_latest, keyed
-from candleworks.session import delete_path, run_dir, write_marker
+from candleworks.session import run_dir
 from candleworks.sources import lake as lk
 from candleworks.sources.tables import read_table
 
@@ -117,37 +117,12 @@ def compact_partitions(
     buckets: DataFrame,
     target_bytes: int = listing.COMPACTION_TARGET_BYTES,
 ) -> list[str]:
-    """Rewrite the given buckets' small files into files near ``target_bytes``.
-
-    Each bucket is sized from its files (``_metadata.file_size``) and gets
-    one file per started ``target_bytes``; rows are spread over those files
-    by a hash, so a very large bucket is written by several tasks.  The
-    rewritten buckets are staged in full and swapped in by a dynamic
-    partition overwrite, then the commit marker is written, so a reader
-    never sees half a bucket.  Other buckets are not touched.
+    """Rewrite the given buckets' small files in place into files near ``target_bytes``.
+
+    Only the buckets' names reach the driver; other buckets are not touched.
     """
-    chosen = buckets.select("folder_ts").distinct()
-    files = lk.read_lake(spark, lake_path).select("*", "_metadata.file_path", "_metadata.file_size")
-    files = files.join(F.broadcast(chosen), on="folder_ts", how="left_semi")
-    sizes = (
-        files.select("folder_ts", "file_path", "file_size").distinct().groupBy("folder_ts")
-        .agg(F.sum("file_size").alias("bytes"))
-        .withColumn("_files", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))))
-    )
-    labels = [r["folder_ts"] for r in sizes.select("folder_ts").collect()]
-    if not labels:
-        return []
-    rows = files.drop("file_path", "file_size").join(F.broadcast(sizes.select("folder_ts", "_files")), "folder_ts")
-    slot = F.pmod(F.xxhash64(*schemas.LAKE_COLUMNS), F.col("_files"))
-    out = rows.withColumn("_slot", slot).repartition("folder_ts", "_slot").select(*schemas.LAKE_COLUMNS)
-    staged = f"{lake_path.rstrip('/')}/_compaction-{uuid.uuid4().hex[:12]}"
-    out.sortWithinPartitions("folder_ts", "symbol", "close_time").write.partitionBy("folder_ts").parquet(staged)
-    lk.read_lake(spark, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "folder_ts"
-    ).parquet(lake_path)
-    delete_path(spark, staged)
-    for label in labels:
-        write_marker(spark, f"{lake_path.rstrip('/')}/folder_ts={label.replace(':', '%3A')}/_SUCCESS")
+    labels = [r["folder_ts"] for r in buckets.select("folder_ts").distinct().collect() if r["folder_ts"]]
+    rewrite_buckets(spark, lk.read_lake(spark, lake_path), lake_path, labels, target_bytes)
     return labels
 
 

@@ -98,3 +98,28 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     return bool(fs.rename(hsrc, hdst))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, hpath = _jvm_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def publish_once(spark: SparkSession, write, final: str, scratch: str) -> bool:
+    """Write a folder exactly once: ``write(tmp)`` into scratch, then rename to ``final``.
+
+    If ``final`` already exists (a replayed micro-batch) nothing is written.
+    The rename is the commit point, so readers see the whole folder or none.
+    Returns whether this call published it.
+    """
+    if path_exists(spark, final):
+        return False
+    tmp = f"{scratch.rstrip('/')}/{uuid.uuid4().hex}"
+    write(tmp)
+    if not rename_path(spark, tmp, final):
+        delete_path(spark, tmp)
+        return False
+    return True
