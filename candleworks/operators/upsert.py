@@ -74,10 +74,11 @@ def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -
     """Replace target rows whose key is in ``delta`` and insert the rest.
 
     Only the hours ``delta`` touches are read and rewritten; the others are
-    left as they are.  The merged hours are first written in full to a
-    staging folder, then swapped in with a dynamic partition overwrite, so a
-    failure while merging leaves the table untouched.  Target rows with a
-    NULL key never match and stay.  Returns the hours rewritten.
+    left as they are.  The merged hours are written with a dynamic partition
+    overwrite: Spark stages the new files and replaces the touched hour
+    folders only when the job commits, after every task has read the old
+    rows, so a failure while merging leaves the table as it was.  Target rows
+    with a NULL key never match and stay.  Returns the hours rewritten.
     """
     delta = with_hour(delta.select(*schemas.STAGING_COLUMNS))
     hours = sorted(r[0] for r in delta.select(PARTITION).distinct().collect())
@@ -89,10 +90,7 @@ def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -
     touched = read_hourly(spark, table).where(F.col(PARTITION).isin(hours))
     keys = delta.select(KEY).where(F.col(KEY).isNotNull()).distinct()
     merged = touched.join(keys, on=KEY, how="left_anti").unionByName(delta)
-    staged = f"{work.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    write_hourly(merged, staged)
-    write_hourly(read_hourly(spark, staged), table, mode="overwrite", dynamic=True)
-    delete_path(spark, staged)
+    write_hourly(merged, table, mode="overwrite", dynamic=True)
     return hours
 
 

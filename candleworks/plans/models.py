@@ -319,3 +319,30 @@ from r join dd on r.close_date is not distinct from dd.close_date
 left join k on r.close_date is not distinct from k.close_date
 """
 
+
+MISSED_LATE_VERSIONS_SQL = (
+    "with f as (select * from (" + BUILD_STAGING_FULL_SQL + ") where kline_pk is not null),\n"
+    "i as (select * from (" + BUILD_STAGING_INCREMENTAL_SQL + ") where kline_pk is not null),\n"
+    "per as (select i.kline_pk, count(*) as copies, bool_or(f.kline_pk is not null) as in_full,\n"
+    "  count(*) filter (where f.kline_pk is not null"
+    + "".join(
+        f" and i.{c} is not distinct from f.{c}"
+        for c in ("symbol", "open_time", "close_time", "open", "high", "low", "close", "volume", "trades", "ingested_at")
+    )
+    + ") as equal\n"
+    "  from i left join f on i.kline_pk = f.kline_pk group by i.kline_pk)\n"
+    "select kline_pk, case when in_full then 'stale' else 'extra' end as status from per where not in_full or equal < copies\n"
+    "union all select distinct kline_pk, 'missing' as status from f where kline_pk not in (select kline_pk from i)"
+)
+
+REFRESH_ALL_SQL = (
+    "with s as (" + BUILD_STAGING_INCREMENTAL_SQL + "),\n"
+    "delta as (select * from s where (select max(ingested_at) from kline_fact) is null\n"
+    "  or ingested_at >= (select max(ingested_at) - interval 5 minute from kline_fact)),\n"
+    "fact as (select * from kline_fact t where t.kline_pk is null or t.kline_pk not in (select kline_pk from delta)\n"
+    "  union all select * from delta),\n"
+    "d as (select distinct symbol, category from symbol_dim where symbol is not null),\n"
+    "g as (select d.category, sum(f.volume) as total_volume from fact f left join d on f.symbol = d.symbol\n"
+    "  where f.open_time >= timestamptz '2025-06-30 00:00:00+00' - interval 24 hour group by d.category)\n"
+    "select category, total_volume, total_volume / nullif(sum(total_volume) over (), 0) as volume_share from g"
+)

@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.aggregatePushdown": "true",
+    # Hour- and bucket-partitioned tables hold thousands of folders; list them
+    # with a bounded number of tasks rather than one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
@@ -85,6 +88,11 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def make_dirs(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_path(spark, path)
+    return bool(fs.mkdirs(hpath))
+
+
 def delete_path(spark: SparkSession, path: str) -> bool:
     """Recursively delete ``path``; callers pass only folders this library made."""
     fs, hpath = _jvm_path(spark, path)

@@ -3,9 +3,11 @@
 One streaming query reads topic records, decodes them and hands each
 micro-batch to ``LakeLanding.process``:
 
-1. the batch's rows land under ``landing/b-<batch>/folder_ts=<label>/`` and
-   its undecodable records under ``quarantine/b-<batch>/``, each published by
-   one rename, so a replayed batch finds them and writes nothing twice;
+1. the batch's rows land under ``landing/b-<batch>/`` (``folder_ts`` kept as
+   a column, sorted within files so a bucket's rows are found by row-group
+   statistics) and its undecodable records under ``quarantine/b-<batch>/``,
+   each published by one rename, so a replayed batch finds them and writes
+   nothing twice;
 2. the commit state (per bucket: rows landed, rows committed, last version;
    plus the watermark) is advanced from the previous batch's state.  The
    watermark is the newest close time seen minus 5 s and never moves back;
@@ -35,7 +37,7 @@ from candleworks import schemas
 from candleworks.operators.compaction import TARGET_BYTES, rewrite_buckets
 from candleworks.operators.messages import classify_messages, project_lake, rejected_messages, typed_messages
 from candleworks.operators.watermarks import BUCKET_S, COMMIT_GRACE_S, WATERMARK_DELAY_S
-from candleworks.session import configure, list_names, publish_once, write_marker
+from candleworks.session import configure, list_names, make_dirs, publish_once, write_marker
 from candleworks.streaming.common import batch_name, parse_batch_name, start
 
 STATE = T.StructType(
@@ -119,12 +121,15 @@ class LakeLanding:
         classified = classify_messages(records).persist()
         rows = project_lake(typed_messages(classified), self.width_s)
         name = batch_name(batch_id)
-        publish_once(
-            self.spark,
-            lambda p: rows.write.partitionBy("folder_ts").parquet(p),
-            f"{self.landing}/{name}",
-            self.scratch,
-        )
+        empty = rows.isEmpty()
+
+        def land(path: str) -> None:
+            if empty:
+                make_dirs(self.spark, path)
+            else:
+                rows.sortWithinPartitions("folder_ts").write.parquet(path)
+
+        publish_once(self.spark, land, f"{self.landing}/{name}", self.scratch)
         publish_once(
             self.spark,
             lambda p: rejected_messages(classified).write.parquet(p),
@@ -134,7 +139,10 @@ class LakeLanding:
         classified.unpersist()
         if self.after_landing:
             self.after_landing(batch_id)
-        landed = self.spark.read.schema(schemas.LAKE).parquet(f"{self.landing}/{name}")
+        if empty:
+            landed = self.spark.createDataFrame([], schemas.LAKE)
+        else:
+            landed = self.spark.read.schema(schemas.LAKE).parquet(f"{self.landing}/{name}")
         self.commit((batch_id, 0), landed, flush=False)
 
     def flush(self) -> list[str]:

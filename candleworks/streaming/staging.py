@@ -7,15 +7,13 @@ the table after any batching, restart or replay equals a full rebuild.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.operators.dedup import dedup_latest, staging_rows
 from candleworks.operators.upsert import PARTITION, read_hourly, with_hour, write_hourly
-from candleworks.session import delete_path, path_exists
+from candleworks.session import path_exists
 from candleworks.streaming.common import start
 
 
@@ -30,10 +28,7 @@ def merge_ranked(spark: SparkSession, table: str, delta: DataFrame, work: str) -
         return hours
     touched = read_hourly(spark, table).where(F.col(PARTITION).isin(hours))
     merged = dedup_latest(touched.unionByName(delta), keys=("kline_pk",))
-    staged = f"{work.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    write_hourly(merged, staged)
-    write_hourly(read_hourly(spark, staged), table, mode="overwrite", dynamic=True)
-    delete_path(spark, staged)
+    write_hourly(merged, table, mode="overwrite", dynamic=True)
     return hours
 
 
