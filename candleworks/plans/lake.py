@@ -314,3 +314,53 @@ having max(updated_at) <= timestamptz '2025-06-30 00:00:00+00' - interval 90 day
 """
 
 COMPACT_PARTITIONS_SQL = "select * from lake_candles"
+
+
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """Data files under ``path`` with size and modification time, listed by Spark.
+
+    The binary-file source lists in parallel and, with its content column
+    unselected, opens no file.
+    """
+    return (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        .select("path", "length", "modificationTime")
+    )
+
+
+def expire_lake(spark: SparkSession, lake_base: str, as_of, days: int = listing.RETENTION_DAYS) -> list[str]:
+    """Drop whole lake buckets, and landing batches, whose newest file is ``days`` old at ``as_of``.
+
+    A bucket folder goes only as a whole, marker included, so no bucket is
+    left half deleted; a landing batch folder goes once all of its files are
+    that old.  Returns the expired bucket labels.
+    """
+    from candleworks.session import delete_path, list_names, path_exists
+
+    base = lake_base.rstrip("/")
+    cutoff = to_timestamp_literal(as_of) - F.make_dt_interval(F.lit(int(days)))
+    expired: list[str] = []
+    data = f"{base}/data"
+    if path_exists(spark, data):
+        label = F.regexp_extract("path", r"/folder_ts=([^/]*)/[^/]*$", 1)
+        buckets = (
+            file_listing(spark, data).withColumn("_label", label).where(F.col("_label") != "")
+            .groupBy("_label").agg(F.max("modificationTime").alias("newest"))
+            .where(F.col("newest") <= cutoff)
+        )
+        for row in buckets.collect():
+            delete_path(spark, f"{data}/folder_ts={row['_label']}")
+            expired.append(row["_label"].replace("%3A", ":").replace("%20", " "))
+    for folder in ("landing", "quarantine"):
+        root = f"{base}/{folder}"
+        if not list_names(spark, root):
+            continue
+        batch = F.regexp_extract("path", r"/(b-[0-9]+-[0-9]+)/[^/]*$", 1)
+        old = (
+            file_listing(spark, root).withColumn("_batch", batch).where(F.col("_batch") != "")
+            .groupBy("_batch").agg(F.max("modificationTime").alias("newest"))
+            .where(F.col("newest") <= cutoff)
+        )
+        for row in old.collect():
+            delete_path(spark, f"{root}/{row['_batch']}")
+    return sorted(expired)

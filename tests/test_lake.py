@@ -105,3 +105,33 @@ def test_load_raw_twice_appends_once(spark, sf001):
     assert lk.read_raw(spark, raw_table).count() == n1
     log = spark.read.schema(schemas.LOAD_LOG).parquet(log_table)
     assert log.where("status = 'SUCCESS'").select("load_id").distinct().count() >= first
+
+
+def test_expire_lake_drops_whole_old_buckets(spark, sf001):
+    import time as _time
+
+    from candleworks.plans.lake import expire_lake
+    from candleworks.session import run_dir
+    from candleworks.sources import lake as lk
+    from candleworks.sources.tables import read_table
+
+    base = run_dir(spark, "test-expire")
+    rows = read_table(spark, sf001, "lake_candles")
+    lk.write_lake(rows, f"{base}/data", mode="overwrite", files_per_bucket=2)
+    labels = sorted(r[0] for r in rows.select("folder_ts").distinct().collect())
+    old, kept = labels[0], labels[1]
+    now = _time.time()
+    data = f"{base}/data"
+    for label, age_days in ((old, 90), (kept, 89)):
+        folder = os.path.join(data, "folder_ts=" + label.replace(":", "%3A"))
+        for name in os.listdir(folder):
+            stamp = now - age_days * 86400 - 60
+            os.utime(os.path.join(folder, name), (stamp, stamp))
+    for label in labels[2:]:
+        folder = os.path.join(data, "folder_ts=" + label.replace(":", "%3A"))
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (now, now))
+    as_of = dt.datetime.fromtimestamp(now, dt.timezone.utc).replace(tzinfo=None)
+    assert expire_lake(spark, base, as_of) == [old]
+    assert not os.path.exists(os.path.join(data, "folder_ts=" + old.replace(":", "%3A")))
+    assert os.path.exists(os.path.join(data, "folder_ts=" + kept.replace(":", "%3A")))
