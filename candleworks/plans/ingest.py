@@ -43,34 +43,65 @@ def frames_to_reports(frames: DataFrame, symbols: DataFrame, as_of=DEFAULT_AS_OF
     return volume_share_by_category_24h(latest, load_symbols(symbols), as_of)
 
 
-def topic_order_audit(records: DataFrame) -> DataFrame:
+# Offsets per block of the ordered scan in topic_order_audit.
+AUDIT_BLOCK = 1 << 20
+
+
+def topic_order_audit(records: DataFrame, block: int = AUDIT_BLOCK) -> DataFrame:
     """Per symbol key: partitions used, records, re-deliveries and out-of-order candles.
 
     A re-delivery repeats the (key, value) of a record at a smaller offset in
-    the same partition; an out-of-order candle closes before the largest
-    close time already seen for its key in that partition.  Both windows run
-    per (key, partition), the topic's unit of ordering.
+    the same partition, so each group of identical records adds its size
+    minus one: a grouping, combined map-side.  An out-of-order candle closes
+    before the largest close time already seen for its key in that
+    partition.  That running maximum is a two-level scan: per block of
+    offsets a maximum, carried forward across blocks, then a running maximum
+    inside each block, so no task holds more than one block of a key however
+    many records the key has.
     """
-    rec = records.where(F.col("msg_key").isNotNull()).withColumn(
-        "symbol", F.col("msg_key").cast("string")
+    rec = records.where(F.col("msg_key").isNotNull()).withColumn("symbol", F.col("msg_key").cast("string"))
+    decoded = msg.classify_messages(rec).withColumn(
+        "_close", F.when(F.col("_reason").isNull(), F.col("_m")["close_time"].try_cast("bigint"))
+    )
+    totals = decoded.groupBy("symbol").agg(
+        F.countDistinct("topic_partition").alias("partitions"), F.count(F.lit(1)).alias("records")
+    )
+    repeats = (
+        decoded.groupBy("symbol", "topic_partition", "msg_value")
+        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
+        .groupBy("symbol")
+        .agg(F.sum("_extra").alias("redelivered"))
+    )
+    keys = ["symbol", "topic_partition", "_block"]
+    ordered = decoded.where(F.col("_close").isNotNull()).withColumn(
+        "_block", F.floor(F.col("topic_offset") / F.lit(block))
+    ).select("symbol", "topic_partition", "topic_offset", "_block", "_close")
+    earlier_blocks = Window.partitionBy("symbol", "topic_partition").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = (
+        ordered.groupBy(*keys).agg(F.max("_close").alias("_block_max"))
+        .withColumn("_carry", F.max("_block_max").over(earlier_blocks))
+        .select(*keys, "_carry")
     )
-    decoded = msg.classify_messages(rec)
-    close_ms = F.when(F.col("_reason").isNull(), F.col("_m")["close_time"].try_cast("bigint"))
-    per_part = Window.partitionBy("symbol", "topic_partition").orderBy("topic_offset")
-    seen_before = per_part.rowsBetween(Window.unboundedPreceding, -1)
-    copies = Window.partitionBy("symbol", "topic_partition", "msg_value").orderBy("topic_offset")
-    flagged = (
-        decoded.withColumn("_close", close_ms)
-        .withColumn("_prev_max", F.max("_close").over(seen_before))
-        .withColumn("_copy", F.row_number().over(copies))
+    earlier_rows = Window.partitionBy(*keys).orderBy("topic_offset").rowsBetween(Window.unboundedPreceding, -1)
+    late = (
+        ordered.join(carried, on=keys)
+        .withColumn("_prev", F.greatest(F.col("_carry"), F.max("_close").over(earlier_rows)))
+        .where(F.col("_close") < F.col("_prev"))
+        .groupBy("symbol")
+        .agg(F.count(F.lit(1)).alias("out_of_order"))
     )
-    return flagged.groupBy("symbol").agg(
-        F.countDistinct("topic_partition").alias("partitions"),
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("_copy") > 1, 1)).alias("redelivered"),
-        F.count(F.when(F.col("_close").isNotNull() & (F.col("_close") < F.col("_prev_max")), 1)).alias(
-            "out_of_order"
-        ),
+    return (
+        totals.join(repeats, on="symbol", how="left")
+        .join(late, on="symbol", how="left")
+        .select(
+            "symbol",
+            "partitions",
+            "records",
+            F.coalesce("redelivered", F.lit(0)).cast("bigint").alias("redelivered"),
+            F.coalesce("out_of_order", F.lit(0)).cast("bigint").alias("out_of_order"),
+        )
     )
 
 

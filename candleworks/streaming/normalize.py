@@ -36,6 +36,34 @@ def partition_of(key, partitions: int = TOPIC_PARTITIONS):
     return F.pmod(F.xxhash64(key), F.lit(int(partitions))).cast("int")
 
 
+# Records of one partition are numbered in blocks of one close-time minute.
+OFFSET_BLOCK_MS = 60_000
+_NULL_BLOCK = -(2**62)
+
+
+def number_in_partition(messages: DataFrame) -> DataFrame:
+    """``_position``: each record's place in its partition, by close time then frame id.
+
+    Counts per (partition, minute block) are summed across earlier blocks,
+    then records are numbered inside their block, so one partition's records
+    are numbered by many tasks, not one.
+    """
+    blk = F.coalesce(F.floor(F.col("close_ms") / F.lit(OFFSET_BLOCK_MS)), F.lit(_NULL_BLOCK))
+    keyed = messages.withColumn("_block", blk)
+    earlier = Window.partitionBy("topic_partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        keyed.groupBy("topic_partition", "_block").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .select("topic_partition", "_block", "_start")
+    )
+    inside = Window.partitionBy("topic_partition", "_block").orderBy(
+        F.col("close_ms").asc_nulls_first(), F.col("frame_id").asc()
+    )
+    return keyed.join(starts, on=["topic_partition", "_block"]).withColumn(
+        "_position", F.col("_start") + F.row_number().over(inside) - F.lit(1)
+    )
+
+
 class FeedNormalizer:
     def __init__(self, spark: SparkSession, base: str, symbols: DataFrame, partitions: int = TOPIC_PARTITIONS, after_write=None):
         self.spark = spark
@@ -65,15 +93,10 @@ class FeedNormalizer:
         accepted = fr.filter_symbols(fr.filter_closed(classified), self.symbols)
         messages = fr.to_messages(accepted).withColumn("topic_partition", partition_of(F.col("symbol"), self.partitions))
         base = self._base_offsets(batch_id)
-        order = Window.partitionBy("topic_partition").orderBy(
-            F.col("close_ms").asc_nulls_first(), F.col("frame_id").asc()
-        )
         records = (
-            messages.join(F.broadcast(base), on="topic_partition", how="left")
-            .withColumn(
-                "topic_offset",
-                F.coalesce("next_offset", F.lit(0)) + F.row_number().over(order) - F.lit(1),
-            )
+            number_in_partition(messages)
+            .join(F.broadcast(base), on="topic_partition", how="left")
+            .withColumn("topic_offset", F.coalesce("next_offset", F.lit(0)) + F.col("_position"))
             .select(
                 "topic_partition",
                 "topic_offset",

@@ -80,3 +80,28 @@ def test_frame_variants(spark):
     assert lines[1] == "BTCUSDT | close=101.0 | volume=1.5 | trades=3"
     assert lines[3] == "BTCUSDT | close=101.0 | volume=0.00024247 | trades=3"
     assert lines[4] == "BTCUSDT | close=101.0 | volume=None | trades=3"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_topic_order_audit_small_blocks(spark, scale):
+    import os
+
+    from candleworks.sources.tables import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    audit = ingest.topic_order_audit(read_table(spark, root, "topic_messages"), block=3)
+    assert_matches_sql(audit, root, ingest.TOPIC_ORDER_AUDIT_SQL)
+
+
+def test_partition_numbering_matches_single_scan(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from candleworks.streaming.normalize import number_in_partition
+
+    rows = [(i, i % 3, (i * 7919) % 500_000 if i % 11 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "frame_id bigint, topic_partition int, close_ms bigint")
+    got = {r["frame_id"]: r["_position"] for r in number_in_partition(df).collect()}
+    w = Window.partitionBy("topic_partition").orderBy(F.col("close_ms").asc_nulls_first(), "frame_id")
+    want = {r["frame_id"]: r["p"] for r in df.withColumn("p", F.row_number().over(w) - 1).collect()}
+    assert got == want
