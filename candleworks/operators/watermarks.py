@@ -91,6 +91,27 @@ def symbol_progress(lake: DataFrame, idle_s: int = IDLE_S) -> DataFrame:
     return per_symbol.withColumn("idle", idle)
 
 
+def _suffix_min(scan: DataFrame) -> DataFrame:
+    """``suffix_min``: the smallest ``all_min`` at or after each row's time ``t``.
+
+    Two levels, so no task holds the whole span: a window inside each day,
+    and the minimum of all later days carried in from a per-day table.
+    At equal times minute rows (``_kind`` 0) come before probe rows.
+    """
+    later_days = Window.orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        scan.groupBy("_day").agg(F.min("all_min").alias("_day_min"))
+        .withColumn("_carry", F.min("_day_min").over(later_days))
+        .select("_day", "_carry")
+    )
+    within = Window.partitionBy("_day").orderBy(F.col("t").desc(), F.col("_kind").asc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    return scan.join(carry, on="_day").withColumn(
+        "suffix_min", F.least(F.min("all_min").over(within), F.col("_carry"))
+    )
+
+
 def late_rows_by_bucket(
     lake: DataFrame,
     width_s: int = BUCKET_S,
@@ -104,7 +125,7 @@ def late_rows_by_bucket(
     earliest receipt among rows closing after ``X = S + width + grace +
     delay``: a suffix minimum over close time.  It is computed over
     per-minute aggregates, one row per minute of the span however many rows
-    each minute holds, with one probe row per bucket.  A bucket first commits
+    each minute holds, with one probe row per bucket, scanned day by day.  A bucket first commits
     at the later of that time and its own first receipt; rows received after
     it are late.
     """
@@ -130,13 +151,12 @@ def late_rows_by_bucket(
     )
     # Earliest receipt among rows closing in minutes at or after S + whole + width.
     probes = buckets.select("folder_ts", (F.col("start") + _seconds(whole + width_s)).alias("t"), F.lit(1).alias("_kind"))
-    scan = per_minute.select("t", "all_min", F.lit(0).alias("_kind")).unionByName(probes, allowMissingColumns=True)
-    later = Window.orderBy(F.col("t").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, 0)
-    suffix = (
-        scan.withColumn("suffix_min", F.min("all_min").over(later))
-        .where(F.col("_kind") == 1)
-        .select("folder_ts", "suffix_min")
+    scan = (
+        per_minute.select("t", "all_min", F.lit(0).alias("_kind"))
+        .unionByName(probes, allowMissingColumns=True)
+        .withColumn("_day", F.date_trunc("day", "t"))
     )
+    suffix = _suffix_min(scan).where(F.col("_kind") == 1).select("folder_ts", "suffix_min")
     partial = per_minute.select(F.col("t").alias("_t1"), "part_min")
     first = (
         buckets.join(suffix, on="folder_ts", how="left")
