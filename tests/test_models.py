@@ -92,3 +92,59 @@ def test_freshness_grades(spark):
         assert models.source_freshness(raw).first()["status"] == status
     empty = spark.createDataFrame([], schemas.RAW)
     assert models.source_freshness(empty).first()["status"] == "error"
+
+
+def _replay_in_duckdb(root: str):
+    """The hourly refresh replayed literally, one DuckDB statement per run."""
+    import os
+
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("set TimeZone = 'UTC'")
+    for name in ("raw_klines", "kline_fact"):
+        con.execute(f"create view {name} as select * from read_parquet('{os.path.join(root, name + '.parquet')}')")
+    con.execute("create table target as select * from kline_fact where ingested_at < timestamptz '2025-06-29 00:00:00+00'")
+    dedup = models._DEDUP_SQL.format(src="visible_delta")
+    for h in range(1, 25):
+        bound = f"timestamptz '2025-06-29 00:00:00+00' + interval {h} hour"
+        con.execute("create or replace temp view visible as select * from raw_klines where ingested_at < " + bound)
+        con.execute(
+            "create or replace temp view visible_delta as select * from visible where "
+            "(select max(ingested_at) from target) is null or "
+            "ingested_at >= (select max(ingested_at) - interval 5 minute from target)"
+        )
+        con.execute("create or replace temp table delta as " + dedup)
+        con.execute(
+            "create or replace table target as select * from target t where t.kline_pk is null or "
+            "t.kline_pk not in (select kline_pk from delta) union all select * from delta"
+        )
+    return con.execute("select * from target").fetchdf()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hourly_replay_matches_literal_replay(spark, scale):
+    import os
+
+    from tests.oracle import rows_of
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = models.hourly_refresh_replay_job(spark, root)
+    expected = rows_of(_replay_in_duckdb(root), got.columns)
+    assert_same_multiset(spark_rows(got), expected)
+
+
+def test_stream_staging_in_many_batches_equals_full_build(spark, sf001):
+    from candleworks.sources.tables import read_table
+    from candleworks.streaming.staging import StagingStream
+
+    base = run_dir(spark, "test-stream-staging")
+    raw = read_table(spark, sf001, "raw_klines")
+    # Feed the raw rows as five files, one micro-batch each, in receipt order.
+    raw.repartitionByRange(5, "ingested_at").write.parquet(f"{base}/input")
+    stream = StagingStream(spark, f"{base}/out")
+    source = spark.readStream.schema(schemas.RAW).option("maxFilesPerTrigger", 1).parquet(f"{base}/input")
+    stream.start(source).awaitTermination()
+    assert_same_multiset(spark_rows(stream.read()), spark_rows(staging_rows(raw)))
+    stream.start(spark.readStream.schema(schemas.RAW).parquet(f"{base}/input")).awaitTermination()
+    assert_same_multiset(spark_rows(stream.read()), spark_rows(staging_rows(raw)))
