@@ -135,3 +135,27 @@ def test_expire_lake_drops_whole_old_buckets(spark, sf001):
     assert expire_lake(spark, base, as_of) == [old]
     assert not os.path.exists(os.path.join(data, "folder_ts=" + old.replace(":", "%3A")))
     assert os.path.exists(os.path.join(data, "folder_ts=" + kept.replace(":", "%3A")))
+
+
+def test_failed_load_is_logged_and_retried(spark, sf001, monkeypatch):
+    from candleworks.session import run_dir
+    from candleworks.sources import lake as lk
+    from candleworks.sources.tables import read_table
+
+    base = run_dir(spark, "test-load-fail")
+    raw_table, log_table = f"{base}/raw", f"{base}/log"
+    read_table(spark, sf001, "load_log").write.parquet(log_table)
+    args = (read_table(spark, sf001, "lake_candles"), read_table(spark, sf001, "lake_objects"))
+
+    def broken(rows, path):
+        raise OSError("object store unavailable")  # a failure made up for the test
+
+    monkeypatch.setattr(lk, "append_raw", broken)
+    pending = lake.load_raw(spark, *args, spark.read.schema(schemas.LOAD_LOG).parquet(log_table), raw_table, log_table)
+    log = spark.read.schema(schemas.LOAD_LOG).parquet(log_table)
+    failed = log.where("status = 'FAILED' and error_message like '%object store unavailable%'")
+    assert pending > 0 and failed.select("folder_ts").distinct().count() == pending
+    assert lk.read_raw(spark, raw_table).count() == 0
+    monkeypatch.undo()
+    retried = lake.load_raw(spark, *args, spark.read.schema(schemas.LOAD_LOG).parquet(log_table), raw_table, log_table)
+    assert retried == pending and lk.read_raw(spark, raw_table).count() > 0

@@ -148,3 +148,37 @@ def test_stream_staging_in_many_batches_equals_full_build(spark, sf001):
     assert_same_multiset(spark_rows(stream.read()), spark_rows(staging_rows(raw)))
     stream.start(spark.readStream.schema(schemas.RAW).parquet(f"{base}/input")).awaitTermination()
     assert_same_multiset(spark_rows(stream.read()), spark_rows(staging_rows(raw)))
+
+
+def test_refresh_all_twice_changes_nothing(spark, sf001):
+    from candleworks.sources.tables import read_table
+
+    fact = read_table(spark, sf001, "kline_fact")
+    tables = models.StagingTables(run_dir(spark, "test-refresh"))
+    write_hourly(fact, tables.staging)
+    write_hourly(fact, tables.fact)
+    raw, symbols = read_table(spark, sf001, "raw_klines"), read_table(spark, sf001, "symbol_dim")
+    first = spark_rows(models.refresh_all(spark, raw, symbols, tables))
+    after_first = spark_rows(read_hourly(spark, tables.fact).select(*schemas.STAGING_COLUMNS))
+    second = spark_rows(models.refresh_all(spark, raw, symbols, tables))
+    assert_same_multiset(second, first)
+    assert_same_multiset(spark_rows(read_hourly(spark, tables.fact).select(*schemas.STAGING_COLUMNS)), after_first)
+    assert {t.name for t in spark.catalog.listTables()} >= {
+        "volume_share_24h",
+        "volume_share_by_category_24h",
+        "volume_over_time_5min",
+    }
+
+
+def test_refresh_all_stops_before_writing_on_conflicting_dimension(spark, sf001):
+    from candleworks.sources.tables import ConflictingDimensionRows, read_table
+
+    tables = models.StagingTables(run_dir(spark, "test-refresh-conflict"))
+    symbols = spark.createDataFrame(
+        [("AAAUSDT", "A", "L1", 2020), ("AAAUSDT", "A", "L2", 2020)], schemas.SYMBOLS
+    )
+    with pytest.raises(ConflictingDimensionRows):
+        models.refresh_all(spark, read_table(spark, sf001, "raw_klines"), symbols, tables)
+    from candleworks.session import path_exists
+
+    assert not path_exists(spark, tables.staging) and not path_exists(spark, tables.fact)
