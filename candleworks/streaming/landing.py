@@ -12,7 +12,8 @@ micro-batch to ``LakeLanding.process``:
    plus the watermark) is advanced from the previous batch's state.  The
    watermark is the newest close time seen minus 5 s and never moves back;
 3. buckets whose start + 70 s the watermark has passed and that hold
-   uncommitted rows are compacted from their landed files into
+   uncommitted rows are compacted from their landed files (only the batches
+   the state lists for them are read) into
    ``data/folder_ts=<label>/`` (one file per started 128 MB);
 4. their commit rows (folder_ts, version, row_count, watermark) and the new
    state are published under the batch's name, and then each bucket's
@@ -47,6 +48,8 @@ STATE = T.StructType(
         T.StructField("committed_rows", T.LongType()),
         T.StructField("version", T.LongType()),
         T.StructField("watermark", T.TimestampType()),
+        # Landing batches holding the bucket's rows: compaction reads only these.
+        T.StructField("batches", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -86,11 +89,16 @@ class LakeLanding:
         """Committed lake rows."""
         return self.spark.read.schema(schemas.LAKE).parquet(self.data)
 
-    def read_landed(self) -> DataFrame:
-        """Every landed row, committed or not (from all batches)."""
-        if not self._batches(self.landing):
+    def read_landed(self, batches: list[int] | None = None) -> DataFrame:
+        """Landed rows, committed or not: of the given batches, or of all of them."""
+        if batches is None:
+            if not self._batches(self.landing):
+                return self.spark.createDataFrame([], schemas.LAKE)
+            return self.spark.read.schema(schemas.LAKE).parquet(f"{self.landing}/b-*")
+        paths = [f"{self.landing}/{batch_name(b)}" for b in sorted(set(batches))]
+        if not paths:
             return self.spark.createDataFrame([], schemas.LAKE)
-        return self.spark.read.schema(schemas.LAKE).parquet(f"{self.landing}/b-*")
+        return self.spark.read.schema(schemas.LAKE).parquet(*paths)
 
     def read_commits(self) -> DataFrame:
         if not self._batches(self.commits):
@@ -157,11 +165,15 @@ class LakeLanding:
         candidates = [m for m in (prev_mark, newest and newest - dt.timedelta(seconds=self.delay_s)) if m]
         mark = max(candidates) if candidates else None
         counts = landed.groupBy("folder_ts").agg(F.count(F.lit(1)).alias("n"))
+        seen_here = F.when(F.col("n") > 0, F.array(F.lit(key[0]).cast("bigint"))).otherwise(
+            F.array().cast("array<bigint>")
+        )
         merged = prev.drop("watermark").join(counts, on="folder_ts", how="full").select(
             "folder_ts",
             (F.coalesce("total_rows", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total_rows"),
             "committed_rows",
             "version",
+            F.array_union(F.coalesce("batches", F.array().cast("array<bigint>")), seen_here).alias("batches"),
         )
         start_ts = F.try_to_timestamp(F.col("folder_ts"), F.lit("yyyy-MM-dd HH:mm:ss"))
         complete = F.lit(True) if flush else (
@@ -172,20 +184,28 @@ class LakeLanding:
         dirty = F.col("total_rows") > F.coalesce(F.col("committed_rows"), F.lit(-1))
         merged = merged.withColumn("_due", complete & dirty & F.col("folder_ts").isNotNull()).cache()
         due = merged.where("_due").select(
-            "folder_ts", (F.coalesce("version", F.lit(-1)) + 1).alias("version"), F.col("total_rows").alias("row_count")
+            "folder_ts",
+            (F.coalesce("version", F.lit(-1)) + 1).alias("version"),
+            F.col("total_rows").alias("row_count"),
+            "batches",
         ).collect()
         labels = [r["folder_ts"] for r in due]
         name = batch_name(*key)
         if labels:
-            rewrite_buckets(self.spark, self.read_landed(), self.data, labels, self.target_bytes)
+            sources = sorted({b for r in due for b in (r["batches"] or [])})
+            rewrite_buckets(self.spark, self.read_landed(sources), self.data, labels, self.target_bytes)
         commit_rows = [(r["folder_ts"], r["version"], r["row_count"], mark) for r in due]
+        no_batches = F.lit(None).cast("array<bigint>")
         new_state = merged.select(
             "folder_ts",
             "total_rows",
             F.when(F.col("_due"), F.col("total_rows")).otherwise(F.col("committed_rows")).alias("committed_rows"),
             F.when(F.col("_due"), F.coalesce("version", F.lit(-1)) + 1).otherwise(F.col("version")).alias("version"),
             F.lit(None).cast("timestamp").alias("watermark"),
-        ).unionByName(self.spark.createDataFrame([(None, None, None, None, mark)], STATE))
+            "batches",
+        ).unionByName(
+            self.spark.createDataFrame([(None, None, None, None, mark, None)], STATE).withColumn("batches", no_batches)
+        )
         publish_once(
             self.spark,
             lambda p: self.spark.createDataFrame(commit_rows, schemas.COMMITS).write.parquet(p),
