@@ -4,11 +4,15 @@ Staging and fact tables are plain Parquet partitioned by ``close_hour``
 (the UTC hour of ``close_time`` as yyyy-MM-dd-HH) and sorted by symbol within
 each file.  A candle's key contains its close time, so a row never moves
 between hours and an upsert only rewrites the hours its delta touches.
+
+Each table keeps its high-water mark, the newest ``ingested_at``, in a small
+``_high_water_mark`` file (epoch microseconds; Spark's readers skip names
+starting with '_'), so an incremental run reads one file instead of
+scanning a column of the whole table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +21,12 @@ from pyspark.sql import types as T
 
 from candleworks import schemas
 from candleworks.functions.time import hour_label, lookback_cutoff
-from candleworks.session import delete_path, path_exists, rename_path
+from candleworks.session import _jvm_path, delete_path, path_exists, rename_path, write_marker
 
 PARTITION = "close_hour"
 LOOKBACK_S = 300
 KEY = "kline_pk"
+HWM_FILE = "_high_water_mark"
 
 
 def with_hour(df: DataFrame) -> DataFrame:
@@ -33,7 +38,8 @@ def write_hourly(df: DataFrame, path: str, mode: str = "overwrite", dynamic: boo
 
     Rows are range-partitioned on (hour, symbol, close_time), so each task
     writes a few contiguous hours and a symbol holding a large share of an
-    hour still splits across tasks.
+    hour still splits across tasks.  A full write also records the table's
+    high-water mark.
     """
     out = df if PARTITION in df.columns else with_hour(df)
     out = out.repartitionByRange(PARTITION, "symbol", "close_time").sortWithinPartitions(
@@ -43,6 +49,9 @@ def write_hourly(df: DataFrame, path: str, mode: str = "overwrite", dynamic: boo
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    if not dynamic:
+        spark = df.sparkSession
+        save_high_water_mark(spark, path, scan_high_water_mark(read_hourly(spark, path)))
 
 
 def read_hourly(spark: SparkSession, path: str, schema=schemas.STAGING) -> DataFrame:
@@ -58,16 +67,60 @@ def high_water_mark(target: DataFrame, lookback_s: int = LOOKBACK_S) -> DataFram
     return hwm.select("high_water_mark", lookback_cutoff("high_water_mark", lookback_s).alias("cutoff"))
 
 
-def current_cutoff(target: DataFrame, lookback_s: int = LOOKBACK_S) -> dt.datetime | None:
-    """The incremental cutoff as a value; NULL (an empty target) means a full load."""
-    return high_water_mark(target.select("ingested_at"), lookback_s).first()["cutoff"]
+def scan_high_water_mark(target: DataFrame) -> int | None:
+    """Newest ``ingested_at`` of a DataFrame in epoch microseconds (None when there is none)."""
+    return target.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+
+
+def save_high_water_mark(spark: SparkSession, table: str, micros: int | None) -> None:
+    write_marker(spark, f"{table.rstrip('/')}/{HWM_FILE}", "null" if micros is None else str(int(micros)))
+
+
+def load_high_water_mark(spark: SparkSession, table: str) -> tuple[bool, int | None]:
+    """(known, micros) from the table's mark file; unknown when the file is absent."""
+    path = f"{table.rstrip('/')}/{HWM_FILE}"
+    if not path_exists(spark, path):
+        return False, None
+    fs, hpath = _jvm_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        text = (reader.readLine() or "").strip()
+    finally:
+        stream.close()
+    return True, (None if text in ("", "null") else int(text))
+
+
+def table_high_water_mark(spark: SparkSession, table: str) -> int | None:
+    """The table's high-water mark: from its mark file, else by a scan (then recorded)."""
+    known, micros = load_high_water_mark(spark, table)
+    if not known:
+        micros = scan_high_water_mark(read_hourly(spark, table).select("ingested_at"))
+        save_high_water_mark(spark, table, micros)
+    return micros
 
 
-def filter_incremental(rows: DataFrame, cutoff) -> DataFrame:
-    """Rows ingested at or after ``cutoff``; every row when there is no cutoff."""
-    if cutoff is None:
+def cutoff_from(micros: int | None, lookback_s: int = LOOKBACK_S) -> int | None:
+    return None if micros is None else int(micros) - int(lookback_s) * 1_000_000
+
+
+def current_cutoff(target: DataFrame, lookback_s: int = LOOKBACK_S) -> int | None:
+    """Incremental cutoff of a DataFrame, in epoch microseconds; None means a full load."""
+    return cutoff_from(scan_high_water_mark(target.select("ingested_at")), lookback_s)
+
+
+def table_cutoff(spark: SparkSession, table: str, lookback_s: int = LOOKBACK_S) -> int | None:
+    """Incremental cutoff of an hourly table, from its recorded high-water mark."""
+    return cutoff_from(table_high_water_mark(spark, table), lookback_s)
+
+
+def filter_incremental(rows: DataFrame, cutoff_micros: int | None) -> DataFrame:
+    """Rows ingested at or after the cutoff; every row when there is no cutoff."""
+    if cutoff_micros is None:
         return rows
-    return rows.where(F.col("ingested_at") >= F.lit(cutoff))
+    return rows.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(int(cutoff_micros))))
 
 
 def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -> list[str]:
@@ -79,6 +132,12 @@ def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -
     folders only when the job commits, after every task has read the old
     rows, so a failure while merging leaves the table as it was.  Target rows
     with a NULL key never match and stay.  Returns the hours rewritten.
+
+    The high-water mark after the merge is the larger of the old mark and
+    the delta's newest receipt, unless a replaced row held the old mark (then
+    the table is scanned).  Before the hours are swapped the recorded mark is
+    lowered to the smaller of old and new, so a crash in between can only
+    make the next run start earlier, which the idempotent upsert absorbs.
     """
     delta = with_hour(delta.select(*schemas.STAGING_COLUMNS))
     hours = sorted(r[0] for r in delta.select(PARTITION).distinct().collect())
@@ -87,10 +146,20 @@ def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -
     if not path_exists(spark, table):
         write_hourly(delta, table)
         return hours
+    old = table_high_water_mark(spark, table)
     touched = read_hourly(spark, table).where(F.col(PARTITION).isin(hours))
     keys = delta.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    replaced = scan_high_water_mark(touched.join(keys, on=KEY, how="left_semi"))
+    newest = scan_high_water_mark(delta)
+    marks = [m for m in (old, newest) if m is not None]
+    new = max(marks) if marks else None
+    exact = old is None or replaced is None or replaced < old
+    save_high_water_mark(spark, table, min(marks) if marks else None)
     merged = touched.join(keys, on=KEY, how="left_anti").unionByName(delta)
     write_hourly(merged, table, mode="overwrite", dynamic=True)
+    if not exact:
+        new = scan_high_water_mark(read_hourly(spark, table).select("ingested_at"))
+    save_high_water_mark(spark, table, new)
     return hours
 
 

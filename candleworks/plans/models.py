@@ -25,6 +25,7 @@ from candleworks.operators.upsert import (
     merge_upsert,
     read_hourly,
     replace_table,
+    table_cutoff,
     write_hourly,
 )
 from candleworks.plans.reports import DEFAULT_AS_OF, register_views, volume_share_by_category_24h
@@ -62,10 +63,10 @@ def run_staging_incremental(
 ) -> list[str]:
     """One incremental staging run: raw rows within the lookback, deduplicated, upserted.
 
-    The cutoff is read only after any previous run's write has finished,
-    since each run completes its partition swap before returning.
+    The cutoff comes from the high-water mark the previous run recorded
+    after its partition swap finished.
     """
-    cutoff = current_cutoff(read_hourly(spark, tables.staging), lookback_s)
+    cutoff = table_cutoff(spark, tables.staging, lookback_s)
     delta = staging_rows(filter_incremental(raw, cutoff))
     return merge_upsert(spark, tables.staging, delta, tables.work)
 
@@ -74,7 +75,7 @@ def run_fact_incremental(
     spark: SparkSession, staging: DataFrame, tables: StagingTables, lookback_s: int = LOOKBACK_S
 ) -> list[str]:
     """One incremental fact run: staging rows within the fact's lookback, upserted."""
-    cutoff = current_cutoff(read_hourly(spark, tables.fact), lookback_s)
+    cutoff = table_cutoff(spark, tables.fact, lookback_s)
     delta = filter_incremental(staging.select(*schemas.STAGING_COLUMNS), cutoff)
     return merge_upsert(spark, tables.fact, delta, tables.work)
 

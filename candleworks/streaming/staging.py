@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.operators.dedup import dedup_latest, staging_rows
-from candleworks.operators.upsert import PARTITION, read_hourly, with_hour, write_hourly
+from candleworks.operators.upsert import (
+    PARTITION,
+    read_hourly,
+    save_high_water_mark,
+    scan_high_water_mark,
+    table_high_water_mark,
+    with_hour,
+    write_hourly,
+)
 from candleworks.session import path_exists
 from candleworks.streaming.common import start
 
@@ -26,9 +34,15 @@ def merge_ranked(spark: SparkSession, table: str, delta: DataFrame, work: str) -
     if not path_exists(spark, table):
         write_hourly(delta, table)
         return hours
+    old = table_high_water_mark(spark, table)
+    newest = scan_high_water_mark(delta)
     touched = read_hourly(spark, table).where(F.col(PARTITION).isin(hours))
     merged = dedup_latest(touched.unionByName(delta), keys=("kline_pk",))
     write_hourly(merged, table, mode="overwrite", dynamic=True)
+    # A stored row gives way only to a version received no earlier, so the
+    # newest receipt never leaves the table.
+    marks = [m for m in (old, newest) if m is not None]
+    save_high_water_mark(spark, table, max(marks) if marks else None)
     return hours
 
 

@@ -182,3 +182,26 @@ def test_refresh_all_stops_before_writing_on_conflicting_dimension(spark, sf001)
     from candleworks.session import path_exists
 
     assert not path_exists(spark, tables.staging) and not path_exists(spark, tables.fact)
+
+
+def test_recorded_high_water_mark_follows_the_table(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from candleworks.operators.upsert import load_high_water_mark, scan_high_water_mark
+    from candleworks.sources.tables import read_table
+
+    tables = models.StagingTables(run_dir(spark, "test-hwm"))
+    fact = read_table(spark, sf001, "kline_fact")
+    write_hourly(fact, tables.staging)
+    assert load_high_water_mark(spark, tables.staging) == (True, scan_high_water_mark(fact))
+    models.run_staging_incremental(spark, read_table(spark, sf001, "raw_klines"), tables)
+    table = read_hourly(spark, tables.staging)
+    assert load_high_water_mark(spark, tables.staging) == (True, scan_high_water_mark(table))
+    # A replaced row that held the mark makes the merge rescan the table.
+    top = table.orderBy(F.col("ingested_at").desc()).limit(1)
+    older = top.withColumn("ingested_at", F.col("ingested_at") - F.expr("INTERVAL 1 DAY")).drop("close_hour")
+    from candleworks.operators.upsert import merge_upsert
+
+    merge_upsert(spark, tables.staging, older, tables.work)
+    after = read_hourly(spark, tables.staging)
+    assert load_high_water_mark(spark, tables.staging) == (True, scan_high_water_mark(after))
