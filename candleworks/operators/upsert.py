@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from candleworks import schemas
 from candleworks.functions.time import hour_label, lookback_cutoff
-from candleworks.session import _jvm_path, delete_path, path_exists, rename_path, write_marker
+from candleworks.session import hadoop_path, delete_path, path_exists, rename_path, write_marker
 
 PARTITION = "close_hour"
 LOOKBACK_S = 300
@@ -81,7 +81,7 @@ def load_high_water_mark(spark: SparkSession, table: str) -> tuple[bool, int | N
     path = f"{table.rstrip('/')}/{HWM_FILE}"
     if not path_exists(spark, path):
         return False, None
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     stream = fs.open(hpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -134,13 +134,21 @@ def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -
     with a NULL key never match and stay.  Returns the hours rewritten.
 
     The high-water mark after the merge is the larger of the old mark and
-    the delta's newest receipt, unless a replaced row held the old mark (then
-    the table is scanned).  Before the hours are swapped the recorded mark is
+    the delta's newest receipt, unless the row holding the old mark gives way
+    to a version received earlier (then the table is scanned).  Before the hours are swapped the recorded mark is
     lowered to the smaller of old and new, so a crash in between can only
     make the next run start earlier, which the idempotent upsert absorbs.
     """
-    delta = with_hour(delta.select(*schemas.STAGING_COLUMNS))
-    hours = sorted(r[0] for r in delta.select(PARTITION).distinct().collect())
+    delta = with_hour(delta.select(*schemas.STAGING_COLUMNS)).persist()
+    try:
+        return _merge(spark, table, delta)
+    finally:
+        delta.unpersist()
+
+
+def _merge(spark: SparkSession, table: str, delta: DataFrame) -> list[str]:
+    per_hour = delta.groupBy(PARTITION).agg(F.unix_micros(F.max("ingested_at")).alias("newest")).collect()
+    hours = sorted(r[PARTITION] for r in per_hour)
     if not hours:
         return []
     if not path_exists(spark, table):
@@ -149,11 +157,20 @@ def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -
     old = table_high_water_mark(spark, table)
     touched = read_hourly(spark, table).where(F.col(PARTITION).isin(hours))
     keys = delta.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-    replaced = scan_high_water_mark(touched.join(keys, on=KEY, how="left_semi"))
-    newest = scan_high_water_mark(delta)
+    newest = max((r["newest"] for r in per_hour if r["newest"] is not None), default=None)
     marks = [m for m in (old, newest) if m is not None]
     new = max(marks) if marks else None
-    exact = old is None or replaced is None or replaced < old
+    # The mark can only fall if a stored row gives way to a version received
+    # earlier than itself; find the newest such row.
+    pairs = touched.select(KEY, F.col("ingested_at").alias("_stored")).join(
+        delta.select(KEY, F.col("ingested_at").alias("_incoming")), on=KEY
+    )
+    demoted = (
+        pairs.where(F.col("_stored").isNotNull() & (F.col("_incoming").isNull() | (F.col("_incoming") < F.col("_stored"))))
+        .agg(F.unix_micros(F.max("_stored")))
+        .first()[0]
+    )
+    exact = old is None or demoted is None or demoted < old
     save_high_water_mark(spark, table, min(marks) if marks else None)
     merged = touched.join(keys, on=KEY, how="left_anti").unionByName(delta)
     write_hourly(merged, table, mode="overwrite", dynamic=True)

@@ -146,7 +146,7 @@ def topic_order_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB statements stating the ingest jobs, over views named after the tables.
 
-_FRAME_CHECKS_SQL = """
+FRAME_CHECKS_SQL = """
 with p as (
   select frame_id, received_at, payload, j,
          coalesce(json_type(j) = 'OBJECT', false) as is_obj
@@ -167,9 +167,9 @@ c as (
   from p)
 """
 
-QUARANTINE_BAD_FRAMES_SQL = _FRAME_CHECKS_SQL + "select frame_id, reason from c where reason is not null"
+QUARANTINE_BAD_FRAMES_SQL = FRAME_CHECKS_SQL + "select frame_id, reason from c where reason is not null"
 
-CLOSED_CANDLES_SQL = _FRAME_CHECKS_SQL + """
+CLOSED_CANDLES_SQL = FRAME_CHECKS_SQL + """
 select frame_id, json_extract_string(j, '$.data.s') as symbol,
        make_timestamptz(try_cast(json_extract_string(j, '$.data.k.t') as bigint) * 1000) as open_time,
        make_timestamptz(try_cast(json_extract_string(j, '$.data.k.T') as bigint) * 1000) as close_time,
@@ -198,7 +198,7 @@ g as (select d.category, sum(l.volume) as total_volume from l left join d on l.s
 select category, total_volume, total_volume / nullif(sum(total_volume) over (), 0) as volume_share from g
 """
 
-_MESSAGE_CHECKS_SQL = """
+MESSAGE_CHECKS_SQL = """
 with p as (
   select topic_partition, topic_offset, msg_key, msg_value,
          case when json_type(v) = 'OBJECT' then v end as j
@@ -212,9 +212,9 @@ c as (
   from p)
 """
 
-QUARANTINE_BAD_MESSAGES_SQL = _MESSAGE_CHECKS_SQL + "select topic_partition, topic_offset, reason from c where reason is not null"
+QUARANTINE_BAD_MESSAGES_SQL = MESSAGE_CHECKS_SQL + "select topic_partition, topic_offset, reason from c where reason is not null"
 
-DECODE_MESSAGES_SQL = _MESSAGE_CHECKS_SQL + """
+DECODE_MESSAGES_SQL = MESSAGE_CHECKS_SQL + """
 select topic_partition, topic_offset, json_extract_string(j, '$.symbol') as symbol,
        try_cast(json_extract_string(j, '$.open_time') as bigint) as open_time, try_cast(json_extract_string(j, '$.close_time') as bigint) as close_time,
        try_cast(json_extract_string(j, '$.open') as double) as open, try_cast(json_extract_string(j, '$.high') as double) as high,
@@ -224,7 +224,7 @@ select topic_partition, topic_offset, json_extract_string(j, '$.symbol') as symb
 from c where reason is null
 """
 
-TOPIC_ORDER_AUDIT_SQL = _MESSAGE_CHECKS_SQL + """
+TOPIC_ORDER_AUDIT_SQL = MESSAGE_CHECKS_SQL + """
 , r as (
   select decode(msg_key) as symbol, topic_partition, topic_offset, msg_value,
          case when reason is null then try_cast(json_extract_string(j, '$.close_time') as bigint) end as close_ms

@@ -257,7 +257,7 @@ def raw_duplicate_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB statements stating the models, over views named after the tables.
 
-_DEDUP_SQL = """
+DEDUP_SQL_TEMPLATE = """
 select symbol || '-' || strftime(close_time, '%Y-%m-%d %H:%M:%S.%g') || '+00' as kline_pk,
        symbol, open_time, close_time, open, high, low, close, volume, trades, ingested_at
 from {src}
@@ -267,7 +267,7 @@ qualify row_number() over (partition by symbol, close_time order by ingested_at
   low desc nulls last, open desc nulls last, open_time desc nulls last) = 1
 """
 
-BUILD_STAGING_FULL_SQL = _DEDUP_SQL.format(src="raw_klines")
+BUILD_STAGING_FULL_SQL = DEDUP_SQL_TEMPLATE.format(src="raw_klines")
 
 FULL_REFRESH_SQL = BUILD_STAGING_FULL_SQL
 
@@ -282,7 +282,7 @@ where (select max(ingested_at) from kline_fact) is null
 """
 
 BUILD_STAGING_INCREMENTAL_SQL = (
-    "with delta as (" + _DEDUP_SQL.format(src="(" + INCREMENTAL_DELTA_SQL + ")") + ")\n"
+    "with delta as (" + DEDUP_SQL_TEMPLATE.format(src="(" + INCREMENTAL_DELTA_SQL + ")") + ")\n"
     "select * from kline_fact t where t.kline_pk is null or t.kline_pk not in (select kline_pk from delta)\n"
     "union all select * from delta"
 )

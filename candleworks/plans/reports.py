@@ -88,6 +88,27 @@ def symbols_without_dimension(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def stale_symbols(fact: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF, hours: int = 24) -> DataFrame:
+    """Dimension symbols without a candle in the ``hours`` before ``as_of``.
+
+    One row per such symbol with its category and its newest close time in
+    the whole fact (NULL when it never traded): the subscriptions to check.
+    Each symbol's newest close time is a grouping of the fact, combined
+    map-side, joined to the dimension; the window bound reuses the report's
+    ``open_time`` filter.
+    """
+    listed = dim.where(F.col("symbol").isNotNull()).select("symbol", "category")
+    newest = fact.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
+        F.max("close_time").alias("last_close_time")
+    )
+    recent = filter_trailing(fact, as_of, hours).select("symbol").where(F.col("symbol").isNotNull()).distinct()
+    return (
+        listed.join(recent, on="symbol", how="left_anti")
+        .join(newest, on="symbol", how="left")
+        .select("symbol", "category", "last_close_time")
+    )
+
+
 def register_views(spark: SparkSession, fact: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF) -> list[str]:
     """Serve the three reports as named temporary views (S13)."""
     views = {
@@ -134,6 +155,11 @@ def symbols_without_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     return symbols_without_dimension(read_table(spark, root, "kline_fact"), dim)
 
 
+def stale_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    dim = load_symbols(read_table(spark, root, "symbol_dim"))
+    return stale_symbols(read_table(spark, root, "kline_fact"), dim)
+
+
 def load_symbols_job(spark: SparkSession, root: str) -> DataFrame:
     return load_symbols(read_table(spark, root, "symbol_dim"))
 
@@ -198,6 +224,14 @@ where symbol is not null
 group by symbol
 """
 
+STALE_SYMBOLS_SQL = """
+with d as (select distinct symbol, category from symbol_dim where symbol is not null),
+n as (select symbol, max(close_time) as last_close_time from kline_fact where symbol is not null group by symbol)
+select d.symbol, d.category, n.last_close_time from d left join n on d.symbol = n.symbol
+where not exists (select 1 from kline_fact f where f.symbol = d.symbol
+                  and f.open_time >= timestamptz '2025-06-30 00:00:00+00' - interval 24 hour)
+"""
+
 LOAD_SYMBOLS_SQL = """
 select distinct symbol, full_name, category, launch_year from symbol_dim where symbol is not null
 """

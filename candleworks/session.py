@@ -65,7 +65,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/candleworks/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _jvm_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -73,13 +73,13 @@ def _jvm_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small file, such as a ``_SUCCESS`` commit marker."""
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     out = fs.create(hpath, True)
     try:
         if text:
@@ -89,19 +89,19 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def make_dirs(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.mkdirs(hpath))
 
 
 def delete_path(spark: SparkSession, path: str) -> bool:
     """Recursively delete ``path``; callers pass only folders this library made."""
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.delete(hpath, True))
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _jvm_path(spark, src)
-    _, hdst = _jvm_path(spark, dst)
+    fs, hsrc = hadoop_path(spark, src)
+    _, hdst = hadoop_path(spark, dst)
     parent = hdst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
@@ -110,7 +110,7 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
-    fs, hpath = _jvm_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
-from candleworks.plans.ingest import CLOSED_CANDLES_SQL, DECODE_MESSAGES_SQL, _FRAME_CHECKS_SQL
+from candleworks.plans.ingest import CLOSED_CANDLES_SQL, DECODE_MESSAGES_SQL, FRAME_CHECKS_SQL
 from candleworks.plans.models import BUILD_STAGING_FULL_SQL
 from candleworks.session import configure, run_dir
 from candleworks.sources.tables import read_table
@@ -81,12 +81,12 @@ def _literal_sql(field: str) -> str:
     return f"case when {number} <> '' then {number} else json_extract_string(j, '$.data.k.{field}') end"
 
 
-_ACCEPTED_SQL = _FRAME_CHECKS_SQL + """
+ACCEPTED_FRAMES_SQL = FRAME_CHECKS_SQL + """
 , a as (select * from c where reason is null and json_extract_string(j, '$.data.k.x') = 'true'
           and lower(json_extract_string(j, '$.data.s')) in (select lower(symbol) from symbol_dim where symbol is not null))
 """
 
-NORMALIZE_FEED_SQL = _ACCEPTED_SQL + (
+NORMALIZE_FEED_SQL = ACCEPTED_FRAMES_SQL + (
     "select frame_id, encode(json_extract_string(j, '$.data.s')) as key, encode(\n"
     "  '{\"symbol\":' || coalesce(to_json(json_extract_string(j, '$.data.s')), 'null')\n"
     "  || ',\"open_time\":' || coalesce(cast(try_cast(json_extract_string(j, '$.data.k.t') as bigint) as varchar), 'null')\n"
@@ -100,7 +100,7 @@ NORMALIZE_FEED_SQL = _ACCEPTED_SQL + (
     "from a"
 )
 
-TAP_CANDLES_SQL = _ACCEPTED_SQL + (
+TAP_CANDLES_SQL = ACCEPTED_FRAMES_SQL + (
     "select frame_id, coalesce(json_extract_string(j, '$.data.s'), 'None') || ' | close=' || coalesce("
     + _literal_sql("c")
     + ", 'None') || ' | volume=' || coalesce("

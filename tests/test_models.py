@@ -105,7 +105,7 @@ def _replay_in_duckdb(root: str):
     for name in ("raw_klines", "kline_fact"):
         con.execute(f"create view {name} as select * from read_parquet('{os.path.join(root, name + '.parquet')}')")
     con.execute("create table target as select * from kline_fact where ingested_at < timestamptz '2025-06-29 00:00:00+00'")
-    dedup = models._DEDUP_SQL.format(src="visible_delta")
+    dedup = models.DEDUP_SQL_TEMPLATE.format(src="visible_delta")
     for h in range(1, 25):
         bound = f"timestamptz '2025-06-29 00:00:00+00' + interval {h} hour"
         con.execute("create or replace temp view visible as select * from raw_klines where ingested_at < " + bound)

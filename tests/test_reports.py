@@ -15,6 +15,7 @@ CASES = [
     (reports.enrich_candles_job, reports.ENRICH_CANDLES_SQL),
     (reports.symbols_without_dimension_job, reports.SYMBOLS_WITHOUT_DIMENSION_SQL),
     (reports.load_symbols_job, reports.LOAD_SYMBOLS_SQL),
+    (reports.stale_symbols_job, reports.STALE_SYMBOLS_SQL),
 ]
 
 
@@ -23,7 +24,7 @@ def test_report_matches_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
-JOINS_DIMENSION = {"volume_share_by_category_24h_job", "enrich_candles_job", "load_symbols_job"}
+JOINS_DIMENSION = {"volume_share_by_category_24h_job", "enrich_candles_job", "load_symbols_job", "stale_symbols_job"}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
