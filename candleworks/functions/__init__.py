@@ -2,6 +2,7 @@
 
 from candleworks.functions.keys import encode_message, surrogate_key
 from candleworks.functions.math import safe_divide
+from candleworks.functions.once import with_column_once
 from candleworks.functions.paths import bucket_label_from_object, marker_to_glob
 from candleworks.functions.time import (
     floor_to_seconds,
@@ -30,4 +31,5 @@ __all__ = [
     "safe_divide",
     "surrogate_key",
     "time_bucket",
+    "with_column_once",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.keys import encode_message
+from candleworks.functions.once import with_column_once
 from candleworks.functions.time import ingest_stamp, millis_to_timestamp
 
 # Candle body fields every closed frame must carry, as the feed names them.
@@ -23,12 +24,9 @@ STRING_MAP = "map<string,string>"
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add the parsed envelope (``_top``), ``data`` object (``_data``) and candle body (``_k``)."""
-    top = F.from_json(F.col("payload"), STRING_MAP)
-    return (
-        frames.withColumn("_top", top)
-        .withColumn("_data", F.from_json(F.col("_top")["data"], STRING_MAP))
-        .withColumn("_k", F.from_json(F.col("_data")["k"], STRING_MAP))
-    )
+    parsed = with_column_once(frames, "_top", F.from_json(F.col("payload"), STRING_MAP))
+    parsed = with_column_once(parsed, "_data", F.from_json(F.col("_top")["data"], STRING_MAP))
+    return with_column_once(parsed, "_k", F.from_json(F.col("_data")["k"], STRING_MAP))
 
 
 def is_closed(k: Column) -> Column:

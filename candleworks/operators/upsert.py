@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,9 @@ def write_hourly(df: DataFrame, path: str, mode: str = "overwrite", dynamic: boo
     high-water mark.
     """
     out = df if PARTITION in df.columns else with_hour(df)
+    # The newest receipt is observed while the rows are written, not by a second pass.
+    mark = Observation("high_water_mark")
+    out = out.observe(mark, F.unix_micros(F.max("ingested_at")).alias("micros"))
     out = out.repartitionByRange(PARTITION, "symbol", "close_time").sortWithinPartitions(
         PARTITION, "symbol", "close_time"
     )
@@ -51,7 +54,12 @@ def write_hourly(df: DataFrame, path: str, mode: str = "overwrite", dynamic: boo
     writer.parquet(path)
     if not dynamic:
         spark = df.sparkSession
-        save_high_water_mark(spark, path, scan_high_water_mark(read_hourly(spark, path)))
+        try:
+            micros = mark.get.get("micros")
+        except Exception:
+            # No metrics come back from a write of no rows; read the mark instead.
+            micros = scan_high_water_mark(read_hourly(spark, path))
+        save_high_water_mark(spark, path, micros)
 
 
 def read_hourly(spark: SparkSession, path: str, schema=schemas.STAGING) -> DataFrame:

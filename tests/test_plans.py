@@ -67,3 +67,12 @@ def test_no_python_in_plans(spark, sf001, job):
 def test_tap_and_normalize_stay_in_the_jvm(spark, sf001):
     for df in (ingest.tap_candles_job(spark, sf001), ingest.normalize_feed_batch_job(spark, sf001)):
         assert "Python" not in plan(df)
+
+
+def test_json_is_parsed_once_per_row(spark, sf001):
+    # Each parse level is produced by a generator, so no filter or later
+    # expression repeats the parse.
+    for df in (ingest.closed_candles_job(spark, sf001), ingest.decode_messages_job(spark, sf001)):
+        text = plan(df)
+        physical = text.split("== Physical Plan ==")[-1]
+        assert physical.count("from_json") <= 4, physical
