@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
-from candleworks.session import delete_path, write_marker
+from candleworks.session import write_marker
 
 TARGET_BYTES = 128 * 1024 * 1024
 
@@ -30,9 +28,11 @@ def rewrite_buckets(
     ``source`` must expose ``_metadata`` (a Parquet scan).  Bucket sizes come
     from the distinct source files; rows are spread over a bucket's files by
     a hash, so a very large bucket is written by several tasks.  The buckets
-    are staged in full and swapped in with a dynamic partition overwrite,
-    then each gets its ``_SUCCESS`` marker, so a reader never sees half a
-    bucket and a marker always follows its data.
+    are written with a dynamic partition overwrite: Spark stages the files
+    and swaps each bucket's folder only when the job commits, after every
+    task has read its rows (so ``source`` may be ``dest`` itself).  Then each
+    bucket gets its ``_SUCCESS`` marker, so a reader never sees half a bucket
+    and a marker always follows its data.
     """
     if not labels:
         return
@@ -52,11 +52,6 @@ def rewrite_buckets(
         .sortWithinPartitions("folder_ts", "symbol", "close_time")
         .select(*schemas.LAKE_COLUMNS)
     )
-    staged = f"{dest.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-    out.write.partitionBy("folder_ts").parquet(staged)
-    spark.read.schema(schemas.LAKE).parquet(staged).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("folder_ts").parquet(dest)
-    delete_path(spark, staged)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("folder_ts").parquet(dest)
     for label in labels:
         write_marker(spark, marker_path(dest, label), (marker_text or {}).get(label, ""))
