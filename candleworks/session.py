@@ -54,9 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a folder shared by all executors"
             )
-        base = tempfile.mkdtemp(prefix="candleworks-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candleworks-"))
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
