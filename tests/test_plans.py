@@ -7,7 +7,6 @@ from candleworks.operators.upsert import read_hourly, write_hourly
 from candleworks.plans import ingest, lake, models, reports
 from candleworks.session import run_dir
 from candleworks.sources.tables import read_table
-from candleworks.streaming import jobs
 
 
 def plan(df) -> str:
