@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from candleworks import schemas
 from candleworks.functions.time import hour_label, lookback_cutoff
-from candleworks.session import hadoop_path, delete_path, path_exists, rename_path, write_marker
+from candleworks.session import delete_path, hadoop_path, list_names, path_exists, rename_path, write_marker
 
 PARTITION = "close_hour"
 LOOKBACK_S = 300
@@ -69,6 +69,22 @@ def read_hourly(spark: SparkSession, path: str, schema=schemas.STAGING) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def read_hours(spark: SparkSession, path: str, hours: list[str], schema=schemas.STAGING) -> DataFrame:
+    """Read only the given hour partitions of a table.
+
+    Only those folders are listed (after one listing of the table's top
+    folder to skip hours not written yet), rather than every file of the
+    table.
+    """
+    present = set(list_names(spark, path))
+    folders = [f"{path.rstrip('/')}/{PARTITION}={h}" for h in hours if f"{PARTITION}={h}" in present]
+    if PARTITION not in schema.fieldNames():
+        schema = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def high_water_mark(target: DataFrame, lookback_s: int = LOOKBACK_S) -> DataFrame:
     """One row: the newest ``ingested_at`` and the cutoff ``lookback_s`` before it."""
     hwm = target.agg(F.max("ingested_at").alias("high_water_mark"))
@@ -163,7 +179,7 @@ def _merge(spark: SparkSession, table: str, delta: DataFrame) -> list[str]:
         write_hourly(delta, table)
         return hours
     old = table_high_water_mark(spark, table)
-    touched = read_hourly(spark, table).where(F.col(PARTITION).isin(hours))
+    touched = read_hours(spark, table, hours)
     keys = delta.select(KEY).where(F.col(KEY).isNotNull()).distinct()
     newest = max((r["newest"] for r in per_hour if r["newest"] is not None), default=None)
     marks = [m for m in (old, newest) if m is not None]

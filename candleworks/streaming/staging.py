@@ -8,13 +8,13 @@ the table after any batching, restart or replay equals a full rebuild.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.operators.dedup import dedup_latest, staging_rows
 from candleworks.operators.upsert import (
     PARTITION,
     read_hourly,
+    read_hours,
     save_high_water_mark,
     scan_high_water_mark,
     table_high_water_mark,
@@ -36,7 +36,7 @@ def merge_ranked(spark: SparkSession, table: str, delta: DataFrame, work: str) -
         return hours
     old = table_high_water_mark(spark, table)
     newest = scan_high_water_mark(delta)
-    touched = read_hourly(spark, table).where(F.col(PARTITION).isin(hours))
+    touched = read_hours(spark, table, hours)
     merged = dedup_latest(touched.unionByName(delta), keys=("kline_pk",))
     write_hourly(merged, table, mode="overwrite", dynamic=True)
     # A stored row gives way only to a version received no earlier, so the
