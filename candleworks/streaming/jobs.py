@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candleworks import schemas
 from candleworks.plans.ingest import CLOSED_CANDLES_SQL, DECODE_MESSAGES_SQL, FRAME_CHECKS_SQL
 from candleworks.plans.models import BUILD_STAGING_FULL_SQL
-from candleworks.session import configure, run_dir
+from candleworks.session import configure, make_dirs, run_dir
 from candleworks.sources.tables import read_table
 from candleworks.streaming.landing import LakeLanding, land_stream, read_topic_files
 from candleworks.streaming.normalize import FeedNormalizer, read_frame_files, read_topic_stream
@@ -108,3 +108,25 @@ TAP_CANDLES_SQL = ACCEPTED_FRAMES_SQL + (
     + ", 'None') || ' | trades=' || coalesce(cast(try_cast(json_extract_string(j, '$.data.k.n') as bigint) as varchar), 'None') as line\n"
     "from a"
 )
+
+
+def start_ingest(spark: SparkSession, frames: DataFrame, symbols: DataFrame, base: str, interval: str = "30 seconds"):
+    """Start the live ingest: the feed normalizer and the lake landing, chained through the topic.
+
+    Both queries run on a processing-time trigger and checkpoint under
+    ``base``; returns ``(normalizer, lake, normalizer_query, landing_query)``.
+    """
+    configure(spark)
+    normalizer = FeedNormalizer(spark, f"{base.rstrip('/')}/feed", symbols)
+    feed_query = normalizer.start(frames, available_now=False)
+    make_dirs(spark, normalizer.topic)
+    lake = LakeLanding(spark, f"{base.rstrip('/')}/lake")
+    from candleworks.streaming.common import start as start_query
+
+    landing_query = start_query(
+        read_topic_stream(spark, normalizer.topic).writeStream.foreachBatch(lake.process),
+        lake.checkpoint,
+        available_now=False,
+        interval=interval,
+    )
+    return normalizer, lake, feed_query, landing_query

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from candleworks import schemas
 from candleworks.operators import frames as fr
 from candleworks.session import configure, list_names, publish_once
-from candleworks.streaming.common import batch_name, parse_batch_name, start
+from candleworks.streaming.common import CHECKPOINT_INTERVAL, batch_name, parse_batch_name, start
 
 TOPIC_PARTITIONS = 10
 TOPIC_FILE_COLUMNS = ["topic_partition", "topic_offset", "msg_timestamp", "msg_key", "msg_value", "frame_id"]
@@ -121,9 +121,8 @@ class FeedNormalizer:
         publish_once(self.spark, lambda p: ends.coalesce(1).write.parquet(p), f"{self.offsets}/{name}", self.scratch)
         classified.unpersist()
 
-    def start(self, frames: DataFrame, available_now: bool = True):
-        ordered = frames
-        return start(ordered.writeStream.foreachBatch(self.process), self.checkpoint, available_now)
+    def start(self, frames: DataFrame, available_now: bool = True, interval: str = CHECKPOINT_INTERVAL):
+        return start(frames.writeStream.foreachBatch(self.process), self.checkpoint, available_now, interval)
 
     def read_topic(self) -> DataFrame:
         """All records written so far, with the frame each came from."""

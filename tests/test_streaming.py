@@ -27,3 +27,22 @@ def test_stream_equals_batch(spark, sf001):
     streamed = spark_rows(jobs.normalize_feed_job(spark, sf001))
     batch = spark_rows(ingest.normalize_feed_batch_job(spark, sf001))
     assert_same_multiset(streamed, batch)
+
+
+def test_live_ingest_runs_both_streams(spark, sf001):
+    from candleworks.session import run_dir
+    from candleworks.sources.tables import read_table
+    from candleworks.streaming.normalize import read_frame_files
+
+    frames = read_frame_files(spark, sf001, name_glob="feed_frames.parquet")
+    normalizer, lake, feed_q, land_q = jobs.start_ingest(
+        spark, frames, read_table(spark, sf001, "symbol_dim"), run_dir(spark, "live"), interval="1 second"
+    )
+    try:
+        feed_q.processAllAvailable()
+        land_q.processAllAvailable()
+    finally:
+        feed_q.stop()
+        land_q.stop()
+    lake.flush()
+    assert_matches_sql(lake.read_data(), sf001, jobs.FEED_TO_LAKE_SQL)
