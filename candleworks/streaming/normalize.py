@@ -166,8 +166,18 @@ def kafka_topic_writer(records: DataFrame, servers: str, topic: str = "klines"):
     )
 
 
-def tap_stream(frames: DataFrame, symbols: DataFrame, checkpoint: str):
-    """Monitoring lines of published candles on the console sink, as the stream runs."""
+def tap_stream(
+    frames: DataFrame,
+    symbols: DataFrame,
+    checkpoint: str,
+    available_now: bool = False,
+    sink: str = "console",
+    name: str | None = None,
+):
+    """Monitoring lines of published candles on a monitoring sink (the console by default), as the stream runs."""
     accepted = fr.filter_symbols(fr.filter_closed(fr.classify_frames(frames)), symbols)
     lines = fr.tap_line(accepted)
-    return lines.writeStream.format("console").option("truncate", "false").option("checkpointLocation", checkpoint).start()
+    writer = lines.writeStream.format(sink).option("truncate", "false").outputMode("append")
+    if name:
+        writer = writer.queryName(name)
+    return start(writer, checkpoint, available_now)

@@ -46,3 +46,20 @@ def test_live_ingest_runs_both_streams(spark, sf001):
         land_q.stop()
     lake.flush()
     assert_matches_sql(lake.read_data(), sf001, jobs.FEED_TO_LAKE_SQL)
+
+
+def test_tap_stream_emits_lines(spark):
+    import os
+
+    from candleworks.session import run_dir
+    from candleworks.sources.tables import read_table
+    from candleworks.streaming.normalize import read_frame_files, tap_stream
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    frames = read_frame_files(spark, root, name_glob="feed_frames.parquet")
+    query = tap_stream(
+        frames, read_table(spark, root, "symbol_dim"), run_dir(spark, "tap"), available_now=True, sink="memory", name="tap_lines"
+    )
+    query.awaitTermination()
+    expected = spark_rows(ingest.tap_candles_job(spark, root))
+    assert expected and sorted(spark_rows(spark.table("tap_lines"))) == sorted(expected)
