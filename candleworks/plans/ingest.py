@@ -113,34 +113,42 @@ def _frames_and_symbols(spark: SparkSession, root: str):
 
 
 def closed_candles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed candles of closed frames of listed symbols in the captured feed."""
     return closed_candles(*_frames_and_symbols(spark, root))
 
 
 def quarantine_bad_frames_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feed frames that cannot become a candle, with the reason."""
     return quarantine_bad_frames(read_table(spark, root, "feed_frames"))
 
 
 def normalize_feed_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """The topic records the normalizer writes, computed in one batch."""
     return normalize_feed(*_frames_and_symbols(spark, root))
 
 
 def tap_candles_job(spark: SparkSession, root: str) -> DataFrame:
+    """The monitoring line of each published candle."""
     return tap_candles(*_frames_and_symbols(spark, root))
 
 
 def frames_to_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Captured frames to deduplicated candles to the 24-hour category share."""
     return frames_to_reports(*_frames_and_symbols(spark, root))
 
 
 def decode_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records decoded into ten typed columns."""
     return msg.decode_messages(read_table(spark, root, "topic_messages"))
 
 
 def quarantine_bad_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records that cannot be decoded, with the reason."""
     return msg.rejected_messages(msg.classify_messages(read_table(spark, root, "topic_messages")))
 
 
 def topic_order_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-symbol partitioning, ordering and re-delivery audit of the topic."""
     return topic_order_audit(read_table(spark, root, "topic_messages"))
 
 

@@ -130,51 +130,63 @@ def compact_partitions(
 
 
 def commit_partitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lake buckets the event-time watermark has completed."""
     return watermarks.commit_partitions(read_table(spark, root, "lake_candles"))
 
 
 def active_watermark_job(spark: SparkSession, root: str) -> DataFrame:
+    """The commit watermark over the lake's active symbols."""
     return watermarks.active_watermark(read_table(spark, root, "lake_candles"))
 
 
 def symbol_progress_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per-symbol progress and idleness of the landed stream."""
     return watermarks.symbol_progress(read_table(spark, root, "lake_candles"))
 
 
 def late_rows_by_bucket_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lake buckets that received rows after their first commit."""
     return watermarks.late_rows_by_bucket(read_table(spark, root, "lake_candles"))
 
 
 def latest_lake_candles_job(spark: SparkSession, root: str) -> DataFrame:
+    """The newest landed version of every candle in the lake."""
     return latest_lake_candles(read_table(spark, root, "lake_candles"))
 
 
 def lake_raw_reconcile_job(spark: SparkSession, root: str) -> DataFrame:
+    """The lake against the raw table, bucket by bucket."""
     return lake_raw_reconcile(read_table(spark, root, "lake_candles"), read_table(spark, root, "raw_klines"))
 
 
 def marker_globs_job(spark: SparkSession, root: str) -> DataFrame:
+    """The glob selecting each committed bucket's files, per commit marker in the listing."""
     return listing.marker_globs(read_table(spark, root, "lake_objects"))
 
 
 def committed_partitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Committed buckets whose current marker is not yet loaded, oldest first, one poll's worth."""
     return listing.committed_partitions(read_table(spark, root, "lake_objects"), read_table(spark, root, "load_log"))
 
 
 def load_partitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows of one poll's pending buckets, in the raw table's schema."""
     pending = committed_partitions_job(spark, root)
     return load_partitions(read_table(spark, root, "lake_candles"), pending)
 
 
 def repeated_loads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Marker generations loaded into raw more than once."""
     return listing.repeated_loads(read_table(spark, root, "load_log"))
 
 
 def compaction_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Committed buckets of several small files, with the file count compaction leaves."""
     return listing.compaction_plan(read_table(spark, root, "lake_objects"))
 
 
 def expire_partitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Lake buckets past the 90-day retention, judged from the listing."""
     return listing.expire_partitions(read_table(spark, root, "lake_objects"), RETENTION_AS_OF)
 
 

@@ -181,26 +181,31 @@ def _seed(spark: SparkSession, name: str, fact: DataFrame, *, staging: bool = Tr
 
 
 def build_staging_full_job(spark: SparkSession, root: str) -> DataFrame:
+    """Full staging build from every raw row, written as an hour-partitioned table."""
     tables = StagingTables(run_dir(spark, "build_staging_full"))
     return build_staging_full(spark, read_table(spark, root, "raw_klines"), tables)
 
 
 def high_water_mark_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fact's newest ingested_at and the incremental cutoff five minutes before it."""
     return high_water_mark(read_table(spark, root, "kline_fact"))
 
 
 def incremental_delta_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows the next incremental run reads: ingested within five minutes of the fact's newest row."""
     cutoff = current_cutoff(read_table(spark, root, "kline_fact"))
     return filter_incremental(read_table(spark, root, "raw_klines"), cutoff)
 
 
 def build_staging_incremental_job(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental staging run over raw, with the fact snapshot as the current staging table."""
     tables = _seed(spark, "build_staging_incremental", read_table(spark, root, "kline_fact"))
     run_staging_incremental(spark, read_table(spark, root, "raw_klines"), tables)
     return read_hourly(spark, tables.staging).select(*schemas.STAGING_COLUMNS)
 
 
 def build_fact_incremental_job(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental fact run: staging rebuilt from raw, upserted into the fact snapshot within its lookback."""
     tables = _seed(spark, "build_fact_incremental", read_table(spark, root, "kline_fact"), staging=False, fact_table=True)
     staging = build_staging_full(spark, read_table(spark, root, "raw_klines"), tables)
     run_fact_incremental(spark, staging, tables)
@@ -208,11 +213,13 @@ def build_fact_incremental_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild staging and fact from the whole raw table, replacing both."""
     tables = _seed(spark, "full_refresh", read_table(spark, root, "kline_fact"), staging=True, fact_table=True)
     return full_refresh(spark, read_table(spark, root, "raw_klines"), tables)
 
 
 def hourly_refresh_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the hourly staging refresh over the day from 2025-06-29, starting from the fact as it stood then."""
     start = to_timestamp_literal(REPLAY_START)
     fact = read_table(spark, root, "kline_fact").where(F.col("ingested_at") < start)
     tables = _seed(spark, "hourly_refresh_replay", fact)
@@ -220,6 +227,7 @@ def hourly_refresh_replay_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missed_late_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Candle keys where one incremental staging run disagrees with a full rebuild."""
     raw = read_table(spark, root, "raw_klines")
     incr = build_staging_incremental_job(spark, root)
     return missed_late_versions(staging_rows(raw), incr)
@@ -241,6 +249,7 @@ def refresh_all(spark: SparkSession, raw: DataFrame, symbols: DataFrame, tables:
 
 
 def refresh_all_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly refresh against the fact snapshot; returns the category report over the new fact."""
     symbols = read_table(spark, root, "symbol_dim")
     load_symbols(symbols)
     tables = _seed(spark, "refresh_all", read_table(spark, root, "kline_fact"), staging=True, fact_table=True)
@@ -248,10 +257,12 @@ def refresh_all_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_freshness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Freshness grade of the raw table by the age of its newest candle."""
     return source_freshness(read_table(spark, root, "raw_klines"))
 
 
 def raw_duplicate_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeats and extra versions of candle keys in raw, per close date."""
     return raw_duplicate_audit(read_table(spark, root, "raw_klines"))
 
 

@@ -125,42 +125,51 @@ def register_views(spark: SparkSession, fact: DataFrame, dim: DataFrame, as_of=D
 
 
 def volume_share_24h_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's 24-hour volume and share, from the fact table."""
     return volume_share_24h(read_table(spark, root, "kline_fact"))
 
 
 def volume_share_by_category_24h_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's 24-hour volume and share, from the fact and the dimension."""
     dim = load_symbols(read_table(spark, root, "symbol_dim"))
     return volume_share_by_category_24h(read_table(spark, root, "kline_fact"), dim)
 
 
 def volume_over_time_5min_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute volume per symbol over the last 24 hours."""
     return volume_over_time_5min(read_table(spark, root, "kline_fact"))
 
 
 def volume_share_24h_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """The symbol share report as of each midnight of June 2025."""
     return volume_share_24h_daily(read_table(spark, root, "kline_fact"))
 
 
 def volume_by_bucket_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute volume per symbol over the fact's whole history."""
     return volume_by_bucket_history(read_table(spark, root, "kline_fact"))
 
 
 def enrich_candles_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with each candle's dimension attributes."""
     dim = load_symbols(read_table(spark, root, "symbol_dim"))
     return enrich_candles(read_table(spark, root, "kline_fact"), dim)
 
 
 def symbols_without_dimension_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fact symbols the dimension lacks."""
     dim = read_table(spark, root, "symbol_dim")
     return symbols_without_dimension(read_table(spark, root, "kline_fact"), dim)
 
 
 def stale_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension symbols with no candle in the last 24 hours."""
     dim = load_symbols(read_table(spark, root, "symbol_dim"))
     return stale_symbols(read_table(spark, root, "kline_fact"), dim)
 
 
 def load_symbols_job(spark: SparkSession, root: str) -> DataFrame:
+    """The checked symbol dimension."""
     return load_symbols(read_table(spark, root, "symbol_dim"))
 
 

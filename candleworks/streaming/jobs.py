@@ -47,6 +47,7 @@ def feed_to_lake_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_staging_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a staging table current from raw read as a stream; returns the table."""
     from candleworks.streaming.staging import StagingStream
 
     configure(spark)
