@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import _parse_datatype_string
 
+from candleworks.session import run_dir
 from candleworks.sources.tables import table_path
 
 # Everything in ASCII that is neither letter nor digit separates words; all
@@ -37,3 +41,27 @@ def join_by_document(left: DataFrame, right: DataFrame, how: str = "left") -> Da
     keys = right.withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key"})
     match = left.doc_id.eqNullSafe(keys._doc_id) & (left.text_key == keys._text_key)
     return left.join(keys, match, how).drop("_doc_id", "_text_key")
+
+
+def map_texts(docs: DataFrame, function, schema: str, *columns: str) -> DataFrame:
+    """``function(table)`` on Arrow batches of ``columns`` and ``text``, returning a dict of columns.
+
+    Batches hold at most a thousand documents, so even long texts fit into a
+    worker's memory.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    target = to_arrow_schema(_parse_datatype_string(schema))
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(function(batch), schema=target)
+
+    return docs.select(*columns, "text").mapInArrow(run, schema)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder, so later steps neither recompute nor lose it."""
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
