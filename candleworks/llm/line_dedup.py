@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm.text import documents, join_by_document, text_key
+from candleworks.llm.text import documents, join_by_document, text_key, written
 
 #: Sites from which on a line is boilerplate.
 MIN_SITES = 10
@@ -35,12 +35,11 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Lines on at least ``min_sites`` different sites: line, sites, first_doc_id.
+def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Of rows (doc_id, source, line), the lines on at least ``min_sites`` different sites: line, sites, first_doc_id.
 
     Documents without a source count for no site.
     """
-    lines = _lines(docs)
     estimated = (
         lines.groupBy("line")
         .agg(F.hll_sketch_agg("source").alias("sketch"), F.min("doc_id").alias("first_doc_id"))
@@ -67,10 +66,9 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFr
     altogether.  Null texts stay null; blank lines stay.  Columns that clash
     with ``n_removed`` are replaced.
     """
-    spread = widespread_lines(docs, min_sites)
+    lines = written(_lines(docs), "lines")
     removed = (
-        _lines(docs)
-        .join(spread, "line")
+        lines.join(widespread_lines(lines, min_sites), "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("position").alias("_removed"))
