@@ -10,6 +10,7 @@ underfull are cut to lengths that need no padding.
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -54,18 +55,31 @@ class WordEncoder:
             return [text]
         return text.split()
 
+    @staticmethod
+    def parts(word: str) -> tuple[str, ...]:
+        """A word of letters and the punctuation after it have ids of their own; case never counts."""
+        stem = word.rstrip(string.punctuation)
+        if not stem.isalpha():
+            return (word,)
+        return (stem.lower() if stem.isascii() else stem, word[len(stem) :])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         split = [self.words(text) for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        parts = {word: self.parts(word) for word in set().union(*split).difference(self.known)}
+        new = list(set().union(*parts.values()).difference(self.known))
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        for word, own in parts.items():
+            self.known[word] = b"".join([self.known[part] for part in own])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
 
 def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
+    # Spark runs a worker on every core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
