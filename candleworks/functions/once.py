@@ -16,3 +16,17 @@ def with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """
     fields = [F.col(c) for c in df.columns if c != name] + [expr.alias(name)]
     return df.select(F.inline(F.array(F.struct(*fields))))
+
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add the JSON object in ``text`` as a string map, parsed once; NULL for anything else.
+
+    The text is read as the only element of an array, which fails when more
+    text or a second object follows.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    parsed = with_column_once(df, name, listed)
+    return parsed.withColumn(name, F.when(F.size(name) == 1, F.col(name)[0]))

@@ -21,8 +21,9 @@ def _col(c) -> Column:
 
 
 def millis_to_timestamp(ms) -> Column:
-    """Epoch milliseconds to a timestamp (the event time of a candle)."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds to a timestamp; NULL outside the years 1 to 9999."""
+    ms = _col(ms)
+    return F.when(ms.between(-62135596800000, 253402300799999), F.timestamp_millis(ms))
 
 
 def floor_to_seconds(ts, width_s: int) -> Column:
@@ -44,9 +45,7 @@ def partition_label(ts, width_s: int = 60) -> Column:
 
 def partition_label_ms(ms, width_s: int = 60) -> Column:
     """Lake partition value of an epoch-millisecond close time (NULL stays NULL)."""
-    ms = _col(ms)
-    width = F.lit(int(width_s) * 1000)
-    return F.date_format(F.timestamp_millis(ms - F.pmod(ms, width)), LABEL_FORMAT)
+    return F.date_format(floor_to_seconds(millis_to_timestamp(ms), width_s), LABEL_FORMAT)
 
 
 def hour_label(ts) -> Column:

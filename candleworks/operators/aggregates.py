@@ -17,12 +17,14 @@ def filter_trailing(fact: DataFrame, as_of, hours: int = REPORT_HOURS) -> DataFr
 
     When the table carries the hour partition column the same bound is also
     applied to it, one hour wider, so the scan reads only recent partitions
-    (a candle closes within a second of opening).
+    (a candle closes within a second of opening) and the one of rows without
+    a close time.
     """
     cutoff = to_timestamp_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(int(hours)))
     out = fact.where(F.col("open_time") >= cutoff)
     if "close_hour" in fact.columns:
-        out = out.where(F.col("close_hour") >= hour_label(cutoff - F.expr("INTERVAL 1 HOUR")))
+        recent = F.col("close_hour") >= hour_label(cutoff - F.expr("INTERVAL 1 HOUR"))
+        out = out.where(F.col("close_hour").isNull() | recent)
     return out
 
 
@@ -64,8 +66,9 @@ def order_by_time_volume(df: DataFrame) -> DataFrame:
 
 
 def join_symbols(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """Left join on exact symbol; unknown or NULL symbols keep NULL attributes."""
-    return fact.join(dim, on="symbol", how="left")
+    """Left join on exact symbol, fact columns first; unknown or NULL symbols keep NULL attributes."""
+    attributes = [c for c in dim.columns if c != "symbol"]
+    return fact.join(dim, on="symbol", how="left").select(*fact.columns, *attributes)
 
 
 def freshness_status(age_seconds: Column, warn_s: int, error_s: int) -> Column:

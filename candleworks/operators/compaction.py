@@ -11,8 +11,10 @@ from candleworks.session import write_marker
 TARGET_BYTES = 128 * 1024 * 1024
 
 
-def marker_path(lake_path: str, label: str) -> str:
-    return f"{lake_path.rstrip('/')}/folder_ts={label.replace(':', '%3A')}/_SUCCESS"
+def marker_path(lake_path: str, label: str | None) -> str:
+    """Commit marker of a bucket; None is the bucket of rows without a close time."""
+    folder = "__HIVE_DEFAULT_PARTITION__" if label is None else label.replace(":", "%3A")
+    return f"{lake_path.rstrip('/')}/folder_ts={folder}/_SUCCESS"
 
 
 def rewrite_buckets(
@@ -36,17 +38,17 @@ def rewrite_buckets(
     """
     if not labels:
         return
-    chosen = spark.createDataFrame([(x,) for x in labels], "folder_ts string")
+    chosen = spark.createDataFrame([(x,) for x in labels], "label string")
     rows = source.select(*schemas.LAKE_COLUMNS, "_metadata.file_path", "_metadata.file_size").join(
-        F.broadcast(chosen), on="folder_ts", how="left_semi"
+        F.broadcast(chosen), F.col("folder_ts").eqNullSafe(F.col("label")), "left_semi"
     )
     sizes = (
-        rows.select("folder_ts", "file_path", "file_size").distinct().groupBy("folder_ts")
+        rows.select("folder_ts", "file_path", "file_size").distinct().groupBy(F.col("folder_ts").alias("label"))
         .agg(F.greatest(F.lit(1), F.ceil(F.sum("file_size") / F.lit(target_bytes))).alias("_files"))
     )
     slot = F.pmod(F.xxhash64(*schemas.LAKE_COLUMNS), F.col("_files"))
     out = (
-        rows.join(F.broadcast(sizes), on="folder_ts")
+        rows.join(F.broadcast(sizes), F.col("folder_ts").eqNullSafe(F.col("label")))
         .withColumn("_slot", slot)
         .repartition("folder_ts", "_slot")
         .sortWithinPartitions("folder_ts", "symbol", "close_time")

@@ -13,20 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.keys import encode_message
-from candleworks.functions.once import with_column_once
+from candleworks.functions.once import with_json_object
 from candleworks.functions.time import ingest_stamp, millis_to_timestamp
 
 # Candle body fields every closed frame must carry, as the feed names them.
 REQUIRED_K = ("t", "T", "o", "h", "l", "c", "v", "n")
 PRICE_FIELDS = (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))
-STRING_MAP = "map<string,string>"
+
+
+def _is_object(path: str) -> Column:
+    """Whether the payload has an object at ``path``; a map value does not tell it from a string of JSON."""
+    found = F.try_variant_get(F.try_parse_json("payload"), path, "variant")
+    return F.schema_of_variant(found).startswith("OBJECT")
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add the parsed envelope (``_top``), ``data`` object (``_data``) and candle body (``_k``)."""
-    parsed = with_column_once(frames, "_top", F.from_json(F.col("payload"), STRING_MAP))
-    parsed = with_column_once(parsed, "_data", F.from_json(F.col("_top")["data"], STRING_MAP))
-    return with_column_once(parsed, "_k", F.from_json(F.col("_data")["k"], STRING_MAP))
+    parsed = with_json_object(frames, "_top", F.col("payload"))
+    parsed = with_json_object(parsed, "_data", F.when(_is_object("$.data"), F.col("_top")["data"]))
+    return with_json_object(parsed, "_k", F.when(_is_object("$.data.k"), F.col("_data")["k"]))
 
 
 def is_closed(k: Column) -> Column:
@@ -77,19 +82,16 @@ def filter_closed(classified: DataFrame) -> DataFrame:
 def filter_symbols(classified: DataFrame, symbols: DataFrame) -> DataFrame:
     """Keep frames whose ``data.s``, ignoring case, is one of ``symbols.symbol``.
 
-    The list is deduplicated and joined by a broadcast when it is small.
+    The list is deduplicated; the planner decides how to join it.
     """
-    from candleworks.sources.tables import broadcast_if_small
-
     listed = symbols.where(F.col("symbol").isNotNull()).select(F.lower("symbol").alias("_sym")).distinct()
-    return classified.join(
-        broadcast_if_small(listed), F.lower(F.col("_data")["s"]) == F.col("_sym"), "left_semi"
-    )
+    return classified.join(listed, F.lower(F.col("_data")["s"]) == F.col("_sym"), "left_semi")
 
 
 def literal_text(field: str) -> Column:
     """A body field's text as sent: a string's content, a number's literal, or NULL."""
-    pattern = '"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    # The body is flat, so its fields stand before the next brace.
+    pattern = r'"k"\s*:\s*\{[^{}]*?"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
     number = F.regexp_extract(F.col("payload"), pattern, 1)
     return F.when(number != F.lit(""), number).otherwise(F.col("_k")[field])
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.functions.once import with_column_once
+from candleworks.functions.once import with_json_object
 from candleworks.functions.time import millis_to_timestamp, parse_ingested_at, partition_label_ms
 
 MESSAGE_FIELDS = (
@@ -32,7 +32,7 @@ BUCKET_S = 60
 def parse_messages(records: DataFrame) -> DataFrame:
     """Add ``_m``: the value as a string map, NULL unless it is UTF-8 JSON text of an object."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    return with_column_once(records, "_m", F.from_json(text, "map<string,string>"))
+    return with_json_object(records, "_m", text)
 
 
 def message_reason() -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from candleworks import schemas
 from candleworks.functions.time import hour_label, lookback_cutoff
-from candleworks.session import delete_path, hadoop_path, list_names, path_exists, rename_path, write_marker
+from candleworks.session import delete_path, hadoop_path, list_names, path_exists, move_path, write_marker
 
 PARTITION = "close_hour"
 LOOKBACK_S = 300
@@ -207,15 +207,21 @@ def _merge(spark: SparkSession, table: str, delta: DataFrame) -> list[str]:
 def replace_table(spark: SparkSession, df: DataFrame, table: str, work: str) -> None:
     """Rebuild ``table`` from ``df``: write aside, then swap folders.
 
-    Readers see the old table or the new one, never a mix of both.
+    Readers see the old table or the new one, never a mix of both; between the
+    two renames there is none.  The old table is deleted only once the new one
+    is in its place, and put back if that fails.
     """
     tag = uuid.uuid4().hex[:12]
     fresh = f"{work.rstrip('/')}/rebuild-{tag}"
     write_hourly(df, fresh)
     if path_exists(spark, table):
         retired = f"{work.rstrip('/')}/retired-{tag}"
-        rename_path(spark, table, retired)
-        rename_path(spark, fresh, table)
+        move_path(spark, table, retired)
+        try:
+            move_path(spark, fresh, table)
+        except Exception:
+            move_path(spark, retired, table)
+            raise
         delete_path(spark, retired)
     else:
-        rename_path(spark, fresh, table)
+        move_path(spark, fresh, table)

@@ -83,10 +83,12 @@ def load_raw(
     recommitted under a new generation is appended again in full) and one
     log row per source file is written with status SUCCESS.  A failed append
     is logged as FAILED with its error and, having no successful load, is
-    picked up again by the next run.
+    picked up again by the next run.  Buckets whose rows are not in the lake
+    yet are left pending.
     """
     lk.create_raw_table(spark, raw_table)
-    pending = listing.committed_partitions(objects, load_log).cache()
+    landed = lake.select("folder_ts").distinct()
+    pending = listing.committed_partitions(objects, load_log).join(landed, "folder_ts", "left_semi").cache()
     n = pending.count()
     if n == 0:
         pending.unpersist()
@@ -103,7 +105,7 @@ def load_raw(
         lk.append_raw(load_partitions(lake, pending), raw_table)
         status, error = F.lit("SUCCESS"), F.lit(None).cast("string")
     except Exception as exc:  # the failure is recorded and retried by the next run
-        status, error = F.lit("FAILED"), F.lit(str(exc)[:1000])
+        status, error = F.lit("FAILED"), F.lit(str(exc))
     entries.select("*", status.alias("status"), error.alias("error_message")).select(
         *schemas.LOAD_LOG.fieldNames()
     ).write.mode("append").parquet(log_table)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candleworks.functions.math import safe_divide
 from candleworks.functions.time import floor_to_seconds, to_timestamp_literal
 from candleworks.operators.aggregates import (
     filter_trailing,
@@ -16,7 +17,7 @@ from candleworks.operators.aggregates import (
     volume_by_category,
     volume_by_symbol,
 )
-from candleworks.sources.tables import broadcast_if_small, load_symbols, read_table
+from candleworks.sources.tables import load_symbols, read_table
 
 # Reports over the bundled half-year of candles are read as of its end.
 DEFAULT_AS_OF = "2025-06-30 00:00:00"
@@ -38,7 +39,7 @@ def volume_share_24h(fact: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def volume_share_by_category_24h(fact: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """category, total_volume, volume_share; unknown symbols form the NULL category."""
     recent = filter_trailing(fact, as_of).select("symbol", "volume")
-    joined = join_symbols(recent, broadcast_if_small(dim.select("symbol", "category")))
+    joined = join_symbols(recent, dim.select("symbol", "category"))
     return order_by_share(share_of_total(volume_by_category(joined)), "category")
 
 
@@ -73,12 +74,12 @@ def volume_by_bucket_history(fact: DataFrame, width_s: int = 300) -> DataFrame:
 
 def enrich_candles(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Every fact row with full_name, category and launch_year of its symbol."""
-    return join_symbols(fact, broadcast_if_small(dim))
+    return join_symbols(fact, dim)
 
 
 def symbols_without_dimension(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Fact symbols absent from the dimension: the report's NULL category."""
-    known = broadcast_if_small(dim.select("symbol").where(F.col("symbol").isNotNull()))
+    known = dim.select("symbol").where(F.col("symbol").isNotNull())
     missing = fact.where(F.col("symbol").isNotNull()).join(known, on="symbol", how="left_anti")
     return missing.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("candles"),
@@ -101,7 +102,8 @@ def stale_symbols(fact: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF, hours: i
     newest = fact.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.max("close_time").alias("last_close_time")
     )
-    recent = filter_trailing(fact, as_of, hours).select("symbol").where(F.col("symbol").isNotNull()).distinct()
+    before = F.col("open_time") < to_timestamp_literal(as_of)
+    recent = filter_trailing(fact, as_of, hours).where(before & F.col("symbol").isNotNull()).select("symbol").distinct()
     return (
         listed.join(recent, on="symbol", how="left_anti")
         .join(newest, on="symbol", how="left")
@@ -109,6 +111,77 @@ def stale_symbols(fact: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF, hours: i
     )
 
 
+def candles_1m(fact: DataFrame) -> DataFrame:
+    """One-minute candles per symbol, rolled up from the one-second fact; empty minutes are left out.
+
+    Open and close are the earliest and latest known price; of rows with one
+    close time the latest received counts, then the larger price.
+    """
+
+    def price(name: str, latest: bool):
+        received = F.coalesce(F.unix_micros("ingested_at"), F.lit(-(2**62)))
+        when = F.unix_micros("close_time") * (1 if latest else -1)
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(when, received, name))).alias(name)
+
+    minute = floor_to_seconds("close_time", 60).alias("kline_1min")
+    return (
+        fact.where(F.col("symbol").isNotNull() & F.col("close_time").isNotNull())
+        .groupBy(minute, "symbol")
+        .agg(
+            price("open", latest=False),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            price("close", latest=True),
+            F.sum("volume").alias("volume"),
+            F.sum("trades").alias("trades"),
+        )
+    )
+
+
+def candle_gaps(fact: DataFrame) -> DataFrame:
+    """Stretches missing from each symbol's one-second series: the candles before and after, and how many lack.
+
+    Neighbours are found within hours first and then between the hours'
+    ends, so no task holds a symbol's whole history.
+    """
+    hour = F.floor(F.unix_micros("close_time") / 3_600_000_000)
+    seconds = fact.where("symbol is not null and close_time is not null").select(
+        "symbol", hour.alias("hour"), "close_time"
+    ).distinct()
+
+    def gaps(rows: DataFrame, before, after) -> DataFrame:
+        apart = F.unix_micros("first_after") - F.unix_micros("last_before")
+        missing = F.floor(apart / 1_000_000) - 1
+        return (
+            rows.select("symbol", before.alias("last_before"), after.alias("first_after"))
+            .withColumn("missing_candles", missing.cast("bigint"))
+            .where("missing_candles >= 1")
+        )
+
+    in_hour = Window.partitionBy("symbol", "hour").orderBy("close_time")
+    within = gaps(seconds, F.lag("close_time").over(in_hour), F.col("close_time"))
+    ends = seconds.groupBy("symbol", "hour").agg(F.min("close_time").alias("first"), F.max("close_time").alias("last"))
+    by_hour = Window.partitionBy("symbol").orderBy("hour")
+    return within.unionByName(gaps(ends, F.lag("last").over(by_hour), F.col("first")))
+
+
+def volume_peaks(fact: DataFrame) -> DataFrame:
+    """Each day's five-minute bucket with the most volume, and every symbol's part in it."""
+    buckets = fact.where("close_time is not null").groupBy(
+        floor_to_seconds("close_time", 300).alias("kline_5min"), "symbol"
+    ).agg(F.sum("volume").alias("total_volume"))
+    totals = buckets.groupBy("kline_5min").agg(F.sum("total_volume").alias("bucket_volume"))
+    peaks = (
+        totals.where("bucket_volume is not null")
+        .groupBy(F.to_date("kline_5min").alias("day"))
+        .agg(F.max_by(F.struct("kline_5min", "bucket_volume"), F.struct("bucket_volume", -F.unix_micros("kline_5min"))).alias("peak"))
+        .select("day", "peak.*")
+    )
+    return buckets.join(peaks, "kline_5min").select(
+        "day", "kline_5min", "symbol", "total_volume", safe_divide(F.col("total_volume"), F.col("bucket_volume")).alias("volume_share")
+    )
+
+
 def register_views(spark: SparkSession, fact: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF) -> list[str]:
     """Serve the three reports as named temporary views (S13)."""
     views = {
@@ -124,6 +197,21 @@ def register_views(spark: SparkSession, fact: DataFrame, dim: DataFrame, as_of=D
 # Jobs over a folder of tables -------------------------------------------------
 
 
+def candles_1m_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute candles over the fact's whole history."""
+    return candles_1m(read_table(spark, root, "kline_fact"))
+
+
+def candle_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in every symbol's one-second series in the fact."""
+    return candle_gaps(read_table(spark, root, "kline_fact"))
+
+
+def volume_peaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's busiest five minutes in the fact, by symbol."""
+    return volume_peaks(read_table(spark, root, "kline_fact"))
+
+
 def volume_share_24h_job(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's 24-hour volume and share, from the fact table."""
     return volume_share_24h(read_table(spark, root, "kline_fact"))
@@ -233,12 +321,40 @@ where symbol is not null
 group by symbol
 """
 
+CANDLES_1M_SQL = """
+select time_bucket(interval 1 minute, close_time) as kline_1min, symbol,
+  first(open order by close_time, ingested_at desc nulls last, open desc) filter (open is not null) as open,
+  max(high) as high, min(low) as low,
+  first(close order by close_time desc, ingested_at desc nulls last, close desc) filter (close is not null) as close,
+  sum(volume) as volume, cast(sum(trades) as bigint) as trades
+from kline_fact where symbol is not null and close_time is not null group by 1, 2
+"""
+
+CANDLE_GAPS_SQL = """
+with c as (select distinct symbol, close_time from kline_fact where symbol is not null and close_time is not null),
+n as (select symbol, lag(close_time) over (partition by symbol order by close_time) as last_before,
+             close_time as first_after from c)
+select *, (epoch_us(first_after) - epoch_us(last_before)) // 1000000 - 1 as missing_candles from n
+where (epoch_us(first_after) - epoch_us(last_before)) // 1000000 - 1 >= 1
+"""
+
+VOLUME_PEAKS_SQL = """
+with b as (select time_bucket(interval 5 minute, close_time) as kline_5min, symbol, sum(volume) as total_volume
+           from kline_fact where close_time is not null group by 1, 2),
+t as (select kline_5min, cast(kline_5min at time zone 'UTC' as date) as day, sum(total_volume) as v from b group by 1),
+p as (select * from t where v is not null
+      qualify row_number() over (partition by day order by v desc, kline_5min) = 1)
+select p.day, b.kline_5min, b.symbol, b.total_volume, b.total_volume / nullif(p.v, 0) as volume_share
+from b join p using (kline_5min)
+"""
+
 STALE_SYMBOLS_SQL = """
 with d as (select distinct symbol, category from symbol_dim where symbol is not null),
 n as (select symbol, max(close_time) as last_close_time from kline_fact where symbol is not null group by symbol)
 select d.symbol, d.category, n.last_close_time from d left join n on d.symbol = n.symbol
 where not exists (select 1 from kline_fact f where f.symbol = d.symbol
-                  and f.open_time >= timestamptz '2025-06-30 00:00:00+00' - interval 24 hour)
+                  and f.open_time >= timestamptz '2025-06-30 00:00:00+00' - interval 24 hour
+                  and f.open_time < timestamptz '2025-06-30 00:00:00+00')
 """
 
 LOAD_SYMBOLS_SQL = """

@@ -107,6 +107,12 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
+def move_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst`` or raise."""
+    if not rename_path(spark, src, dst):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, hpath = hadoop_path(spark, path)
@@ -127,6 +133,8 @@ def publish_once(spark: SparkSession, write, final: str, scratch: str) -> bool:
     tmp = f"{scratch.rstrip('/')}/{uuid.uuid4().hex}"
     write(tmp)
     if not rename_path(spark, tmp, final):
+        if not path_exists(spark, final):
+            raise OSError(f"could not move {tmp} to {final}")
         delete_path(spark, tmp)
         return False
     return True

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from candleworks import schemas
 from candleworks.session import configure
 
-# Largest dimension we broadcast; the hand-kept list holds a few hundred rows.
-MAX_BROADCAST_ROWS = 100_000
-
 
 class ConflictingDimensionRows(ValueError):
     """Two different dimension rows share a symbol; a join would inflate."""
@@ -51,16 +48,6 @@ def load_symbols(symbols: DataFrame) -> DataFrame:
     return dim
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join once its row count is checked.
-
-    Above the bound the plain DataFrame is returned and the planner picks a
-    shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def read_symbols_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a dimension CSV with a header, typed by the declared schema."""
     raw = spark.read.csv(path, schema=schemas.SYMBOLS, header=True)

@@ -119,7 +119,7 @@ def start_ingest(spark: SparkSession, frames: DataFrame, symbols: DataFrame, bas
     """
     configure(spark)
     normalizer = FeedNormalizer(spark, f"{base.rstrip('/')}/feed", symbols)
-    feed_query = normalizer.start(frames, available_now=False)
+    feed_query = normalizer.start(frames, available_now=False, interval=interval)
     make_dirs(spark, normalizer.topic)
     lake = LakeLanding(spark, f"{base.rstrip('/')}/lake")
     from candleworks.streaming.common import start as start_query

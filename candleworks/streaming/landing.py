@@ -35,12 +35,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks import schemas
-from candleworks.operators.compaction import TARGET_BYTES, rewrite_buckets
+from candleworks.operators.compaction import TARGET_BYTES, marker_path, rewrite_buckets
 from candleworks.operators.messages import classify_messages, project_lake, rejected_messages, typed_messages
 from candleworks.operators.watermarks import BUCKET_S, COMMIT_GRACE_S, WATERMARK_DELAY_S
 from candleworks.session import configure, list_names, make_dirs, publish_once, write_marker
 from candleworks.streaming.common import batch_name, parse_batch_name, start
 
+# Label of the state row that holds the watermark; no bucket is named so.
+WATERMARK_ROW = "watermark"
 STATE = T.StructType(
     [
         T.StructField("folder_ts", T.StringType()),
@@ -119,8 +121,9 @@ class LakeLanding:
         if not earlier:
             return self.spark.createDataFrame([], STATE), None
         state = self.spark.read.schema(STATE).parquet(f"{self.state}/{batch_name(*earlier[-1])}")
-        mark = state.where(F.col("folder_ts").isNull()).select("watermark").first()
-        return state.where(F.col("folder_ts").isNotNull()), (mark["watermark"] if mark else None)
+        is_mark = F.col("folder_ts").eqNullSafe(F.lit(WATERMARK_ROW))
+        mark = state.where(is_mark).select("watermark").first()
+        return state.where(~is_mark), (mark["watermark"] if mark else None)
 
     # Per batch ------------------------------------------------------------------
 
@@ -168,8 +171,10 @@ class LakeLanding:
         seen_here = F.when(F.col("n") > 0, F.array(F.lit(key[0]).cast("bigint"))).otherwise(
             F.array().cast("array<bigint>")
         )
-        merged = prev.drop("watermark").join(counts, on="folder_ts", how="full").select(
-            "folder_ts",
+        counts = counts.withColumnRenamed("folder_ts", "landed_in")
+        # Rows without a close time share the NULL bucket, which only a flush completes.
+        merged = prev.drop("watermark").join(counts, F.col("folder_ts").eqNullSafe(F.col("landed_in")), "full").select(
+            F.coalesce("folder_ts", "landed_in").alias("folder_ts"),
             (F.coalesce("total_rows", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("total_rows"),
             "committed_rows",
             "version",
@@ -182,7 +187,7 @@ class LakeLanding:
             else F.lit(False)
         )
         dirty = F.col("total_rows") > F.coalesce(F.col("committed_rows"), F.lit(-1))
-        merged = merged.withColumn("_due", complete & dirty & F.col("folder_ts").isNotNull()).cache()
+        merged = merged.withColumn("_due", F.coalesce(complete, F.lit(flush)) & dirty).cache()
         due = merged.where("_due").select(
             "folder_ts",
             (F.coalesce("version", F.lit(-1)) + 1).alias("version"),
@@ -204,7 +209,7 @@ class LakeLanding:
             F.lit(None).cast("timestamp").alias("watermark"),
             "batches",
         ).unionByName(
-            self.spark.createDataFrame([(None, None, None, None, mark, None)], STATE).withColumn("batches", no_batches)
+            self.spark.createDataFrame([(WATERMARK_ROW, None, None, None, mark, None)], STATE).withColumn("batches", no_batches)
         )
         publish_once(
             self.spark,
@@ -217,7 +222,7 @@ class LakeLanding:
         for label, version, count, _ in commit_rows:
             write_marker(
                 self.spark,
-                f"{self.data}/folder_ts={label.replace(':', '%3A')}/_SUCCESS",
+                marker_path(self.data, label),
                 f"version={version} rows={count}\n",
             )
         return labels

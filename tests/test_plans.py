@@ -39,7 +39,7 @@ def test_hourly_table_scan_prunes_partitions(spark, sf001):
     touched = read_hourly(spark, path).where(F.col("close_hour").isin(["2025-06-29-10", "2025-06-29-11"]))
     assert "PartitionFilters: [close_hour" in plan(touched)
     recent = plan(reports.volume_share_24h(read_hourly(spark, path)))
-    assert "PartitionFilters: [isnotnull(close_hour" in recent
+    assert "PartitionFilters: [(isnull(close_hour" in recent
 
 
 BATCH_JOBS = [
