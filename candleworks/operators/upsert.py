@@ -3,7 +3,9 @@
 Staging and fact tables are plain Parquet partitioned by ``close_hour``
 (the UTC hour of ``close_time`` as yyyy-MM-dd-HH) and sorted by symbol within
 each file.  A candle's key contains its close time, so a row never moves
-between hours and an upsert only rewrites the hours its delta touches.
+between hours and an upsert only rewrites the hours its delta touches.  Rows
+whose key says something else than their symbol and close time are kept in
+the NULL hour, which every upsert also looks at.
 
 Each table keeps its high-water mark, the newest ``ingested_at``, in a small
 ``_high_water_mark`` file (epoch microseconds; Spark's readers skip names
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks import schemas
+from candleworks.functions.keys import surrogate_key
 from candleworks.functions.time import hour_label, lookback_cutoff
-from candleworks.session import delete_path, hadoop_path, list_names, path_exists, move_path, write_marker
+from candleworks.operators.partitions import finish_replacement, partition_folder, replace_partitions
+from candleworks.session import hadoop_path, list_names, move_path, path_exists, write_marker
 
 PARTITION = "close_hour"
 LOOKBACK_S = 300
@@ -30,10 +34,17 @@ HWM_FILE = "_high_water_mark"
 
 
 def with_hour(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, hour_label("close_time"))
+    """Add the partition column; NULL for a key that does not match its row."""
+    own_key = F.col(KEY).isNull() | (F.col(KEY) == surrogate_key())
+    return df.withColumn(PARTITION, F.when(own_key, hour_label("close_time")))
 
 
-def write_hourly(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
+def _clustered(df: DataFrame) -> DataFrame:
+    order = (PARTITION, "symbol", "close_time")
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def write_hourly(df: DataFrame, path: str) -> None:
     """Write a staging-shaped table partitioned by hour and sorted by symbol.
 
     Rows are range-partitioned on (hour, symbol, close_time), so each task
@@ -45,21 +56,19 @@ def write_hourly(df: DataFrame, path: str, mode: str = "overwrite", dynamic: boo
     # The newest receipt is observed while the rows are written, not by a second pass.
     mark = Observation("high_water_mark")
     out = out.observe(mark, F.unix_micros(F.max("ingested_at")).alias("micros"))
-    out = out.repartitionByRange(PARTITION, "symbol", "close_time").sortWithinPartitions(
-        PARTITION, "symbol", "close_time"
-    )
-    writer = out.write.mode(mode).partitionBy(PARTITION)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    if not dynamic:
-        spark = df.sparkSession
-        try:
-            micros = mark.get.get("micros")
-        except Exception:
-            # No metrics come back from a write of no rows; read the mark instead.
-            micros = scan_high_water_mark(read_hourly(spark, path))
-        save_high_water_mark(spark, path, micros)
+    _clustered(out).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    spark = df.sparkSession
+    try:
+        micros = mark.get.get("micros")
+    except Exception:
+        # No metrics come back from a write of no rows; read the mark instead.
+        micros = scan_high_water_mark(read_hourly(spark, path))
+    save_high_water_mark(spark, path, micros)
+
+
+def replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours: list[str | None]) -> None:
+    """Make ``rows`` the whole content of the given hours."""
+    replace_partitions(spark, _clustered(rows), table, PARTITION, hours)
 
 
 def read_hourly(spark: SparkSession, path: str, schema=schemas.STAGING) -> DataFrame:
@@ -69,7 +78,7 @@ def read_hourly(spark: SparkSession, path: str, schema=schemas.STAGING) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
-def read_hours(spark: SparkSession, path: str, hours: list[str], schema=schemas.STAGING) -> DataFrame:
+def read_hours(spark: SparkSession, path: str, hours: list[str | None], schema=schemas.STAGING) -> DataFrame:
     """Read only the given hour partitions of a table.
 
     Only those folders are listed (after one listing of the table's top
@@ -77,7 +86,8 @@ def read_hours(spark: SparkSession, path: str, hours: list[str], schema=schemas.
     table.
     """
     present = set(list_names(spark, path))
-    folders = [f"{path.rstrip('/')}/{PARTITION}={h}" for h in hours if f"{PARTITION}={h}" in present]
+    names = [partition_folder(PARTITION, h) for h in hours]
+    folders = [f"{path.rstrip('/')}/{n}" for n in names if n in present]
     if PARTITION not in schema.fieldNames():
         schema = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
     if not folders:
@@ -150,17 +160,16 @@ def filter_incremental(rows: DataFrame, cutoff_micros: int | None) -> DataFrame:
 def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -> list[str]:
     """Replace target rows whose key is in ``delta`` and insert the rest.
 
-    Only the hours ``delta`` touches are read and rewritten; the others are
-    left as they are.  The merged hours are written with a dynamic partition
-    overwrite: Spark stages the new files and replaces the touched hour
-    folders only when the job commits, after every task has read the old
-    rows, so a failure while merging leaves the table as it was.  Target rows
-    with a NULL key never match and stay.  Returns the hours rewritten.
+    Only the hours ``delta`` touches, and the NULL hour, are read and
+    rewritten; the others are left as they are.  A failure leaves the table
+    as it was, or decided and finished by the next run (see ``partitions``).
+    Target rows with a NULL key never match and stay.  Returns the hours
+    rewritten.
 
     The high-water mark after the merge is the larger of the old mark and
     the delta's newest receipt, unless the row holding the old mark gives way
-    to a version received earlier (then the table is scanned).  Before the hours are swapped the recorded mark is
-    lowered to the smaller of old and new, so a crash in between can only
+    to a version received earlier (then the table is scanned).  Before the
+    hours are swapped the recorded mark is lowered to the smaller of old and new, so a crash in between can only
     make the next run start earlier, which the idempotent upsert absorbs.
     """
     delta = with_hour(delta.select(*schemas.STAGING_COLUMNS)).persist()
@@ -170,14 +179,22 @@ def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -
         delta.unpersist()
 
 
+def with_null_hour(spark: SparkSession, table: str, hours: list[str | None]) -> list[str | None]:
+    """``hours``, with the NULL hour if the table has one."""
+    present = partition_folder(PARTITION, None) in list_names(spark, table)
+    return hours + [None] if present and None not in hours else hours
+
+
 def _merge(spark: SparkSession, table: str, delta: DataFrame) -> list[str]:
     per_hour = delta.groupBy(PARTITION).agg(F.unix_micros(F.max("ingested_at")).alias("newest")).collect()
-    hours = sorted(r[PARTITION] for r in per_hour)
+    hours = [r[PARTITION] for r in per_hour]
     if not hours:
         return []
     if not path_exists(spark, table):
         write_hourly(delta, table)
         return hours
+    finish_replacement(spark, table)
+    hours = with_null_hour(spark, table, hours)
     old = table_high_water_mark(spark, table)
     touched = read_hours(spark, table, hours)
     keys = delta.select(KEY).where(F.col(KEY).isNotNull()).distinct()
@@ -197,7 +214,7 @@ def _merge(spark: SparkSession, table: str, delta: DataFrame) -> list[str]:
     exact = old is None or demoted is None or demoted < old
     save_high_water_mark(spark, table, min(marks) if marks else None)
     merged = touched.join(keys, on=KEY, how="left_anti").unionByName(delta)
-    write_hourly(merged, table, mode="overwrite", dynamic=True)
+    replace_hours(spark, table, merged, hours)
     if not exact:
         new = scan_high_water_mark(read_hourly(spark, table).select("ingested_at"))
     save_high_water_mark(spark, table, new)
@@ -208,8 +225,8 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, work: str) ->
     """Rebuild ``table`` from ``df``: write aside, then swap folders.
 
     Readers see the old table or the new one, never a mix of both; between the
-    two renames there is none.  The old table is deleted only once the new one
-    is in its place, and put back if that fails.
+    two renames there is none.  The old table is put back if the second fails;
+    otherwise it stays in ``work`` as ``retired-*`` for a retention rule.
     """
     tag = uuid.uuid4().hex[:12]
     fresh = f"{work.rstrip('/')}/rebuild-{tag}"
@@ -222,6 +239,5 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, work: str) ->
         except Exception:
             move_path(spark, retired, table)
             raise
-        delete_path(spark, retired)
     else:
         move_path(spark, fresh, table)

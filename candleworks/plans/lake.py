@@ -12,6 +12,7 @@ from candleworks.functions.time import partition_label, to_timestamp_literal
 from candleworks.operators import listing, watermarks
 from candleworks.operators.compaction import rewrite_buckets
 from candleworks.operators.dedup import dedup_latest, keyed
+from candleworks.operators.partitions import finish_replacement
 from candleworks.session import run_dir
 from candleworks.sources import lake as lk
 from candleworks.sources.tables import read_table
@@ -123,8 +124,9 @@ def compact_partitions(
 
     Only the buckets' names reach the driver; other buckets are not touched.
     """
+    finish_replacement(spark, lake_path)
     labels = [r["folder_ts"] for r in buckets.select("folder_ts").distinct().collect() if r["folder_ts"]]
-    rewrite_buckets(spark, lk.read_lake(spark, lake_path), lake_path, labels, target_bytes)
+    rewrite_buckets(spark, lk.read_lake(spark, lake_path), lake_path, labels, target_bytes, marked=True)
     return labels
 
 

@@ -14,18 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
+from candleworks.functions.keys import surrogate_key
 from candleworks.functions.time import to_timestamp_literal
 from candleworks.operators.aggregates import freshness_status
 from candleworks.operators.dedup import reject_null_keys, staging_rows
 from candleworks.operators.upsert import (
     LOOKBACK_S,
+    PARTITION,
     current_cutoff,
+    cutoff_from,
     filter_incremental,
     high_water_mark,
     merge_upsert,
     read_hourly,
     replace_table,
+    save_high_water_mark,
+    scan_high_water_mark,
     table_cutoff,
+    with_hour,
     write_hourly,
 )
 from candleworks.plans.reports import DEFAULT_AS_OF, register_views, volume_share_by_category_24h
@@ -170,16 +176,32 @@ def raw_duplicate_audit(raw: DataFrame) -> DataFrame:
 # Jobs over a folder of tables -------------------------------------------------
 
 
-def _seed(spark: SparkSession, name: str, fact: DataFrame, *, staging: bool = True, fact_table: bool = False) -> StagingTables:
+def _seed(spark: SparkSession, name: str, fact: DataFrame, fact_table: bool = False) -> StagingTables:
     """A fresh deployment whose current tables are the given fact snapshot."""
     tables = StagingTables(run_dir(spark, name))
-    if staging:
-        write_hourly(fact, tables.staging)
+    write_hourly(fact, tables.staging)
     if fact_table:
         write_hourly(fact, tables.fact)
     return tables
 
 
+def _seed_touched(spark: SparkSession, fact: DataFrame, source: DataFrame, table: str) -> DataFrame:
+    """Make ``table`` the part of ``fact`` that an incremental run over ``source`` can change.
+
+    Returns the rest of ``fact``, which needs no copy.  The table's
+    high-water mark is that of the whole fact.
+    """
+    mark = scan_high_water_mark(fact)
+    touched = with_hour(filter_incremental(source, cutoff_from(mark)).withColumn("kline_pk", surrogate_key()))
+    hours = touched.select(F.col(PARTITION).alias("hour")).where("hour is not null").distinct()
+    by_hour = with_hour(fact)
+    same = F.col(PARTITION) == F.col("hour")
+    kept_out = by_hour.where(F.col(PARTITION).isNotNull()).join(hours, same, "left_anti")
+    write_hourly(by_hour.join(hours, same, "left_semi").unionByName(by_hour.where(F.col(PARTITION).isNull())), table)
+    save_high_water_mark(spark, table, mark)
+    return kept_out.select(*schemas.STAGING_COLUMNS)
+
+
 def build_staging_full_job(spark: SparkSession, root: str) -> DataFrame:
     """Full staging build from every raw row, written as an hour-partitioned table."""
     tables = StagingTables(run_dir(spark, "build_staging_full"))
@@ -199,22 +221,25 @@ def incremental_delta_job(spark: SparkSession, root: str) -> DataFrame:
 
 def build_staging_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     """One incremental staging run over raw, with the fact snapshot as the current staging table."""
-    tables = _seed(spark, "build_staging_incremental", read_table(spark, root, "kline_fact"))
-    run_staging_incremental(spark, read_table(spark, root, "raw_klines"), tables)
-    return read_hourly(spark, tables.staging).select(*schemas.STAGING_COLUMNS)
+    raw = read_table(spark, root, "raw_klines")
+    tables = StagingTables(run_dir(spark, "build_staging_incremental"))
+    untouched = _seed_touched(spark, read_table(spark, root, "kline_fact"), raw, tables.staging)
+    run_staging_incremental(spark, raw, tables)
+    return read_hourly(spark, tables.staging).select(*schemas.STAGING_COLUMNS).unionByName(untouched)
 
 
 def build_fact_incremental_job(spark: SparkSession, root: str) -> DataFrame:
     """One incremental fact run: staging rebuilt from raw, upserted into the fact snapshot within its lookback."""
-    tables = _seed(spark, "build_fact_incremental", read_table(spark, root, "kline_fact"), staging=False, fact_table=True)
+    tables = StagingTables(run_dir(spark, "build_fact_incremental"))
     staging = build_staging_full(spark, read_table(spark, root, "raw_klines"), tables)
+    untouched = _seed_touched(spark, read_table(spark, root, "kline_fact"), staging, tables.fact)
     run_fact_incremental(spark, staging, tables)
-    return read_hourly(spark, tables.fact).select(*schemas.STAGING_COLUMNS)
+    return read_hourly(spark, tables.fact).select(*schemas.STAGING_COLUMNS).unionByName(untouched)
 
 
 def full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild staging and fact from the whole raw table, replacing both."""
-    tables = _seed(spark, "full_refresh", read_table(spark, root, "kline_fact"), staging=True, fact_table=True)
+    tables = StagingTables(run_dir(spark, "full_refresh"))
     return full_refresh(spark, read_table(spark, root, "raw_klines"), tables)
 
 
@@ -252,7 +277,7 @@ def refresh_all_job(spark: SparkSession, root: str) -> DataFrame:
     """The hourly refresh against the fact snapshot; returns the category report over the new fact."""
     symbols = read_table(spark, root, "symbol_dim")
     load_symbols(symbols)
-    tables = _seed(spark, "refresh_all", read_table(spark, root, "kline_fact"), staging=True, fact_table=True)
+    tables = _seed(spark, "refresh_all", read_table(spark, root, "kline_fact"), fact_table=True)
     return refresh_all(spark, read_table(spark, root, "raw_klines"), symbols, tables)
 
 

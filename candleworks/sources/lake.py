@@ -23,7 +23,8 @@ def write_lake(rows: DataFrame, path: str, mode: str = "append", files_per_bucke
     """Write lake rows partitioned by ``folder_ts``."""
     out = rows.select(*schemas.LAKE_COLUMNS)
     if files_per_bucket:
-        out = out.repartition(int(files_per_bucket))
+        slot = F.pmod(F.xxhash64(*schemas.LAKE_COLUMNS), F.lit(int(files_per_bucket)))
+        out = out.repartition("folder_ts", slot)
     out.write.mode(mode).partitionBy("folder_ts").parquet(path)
 
 
@@ -46,7 +47,9 @@ def create_raw_table(spark: SparkSession, path: str) -> None:
 def append_raw(rows: DataFrame, path: str) -> None:
     """Append candles to the raw table, clustered by symbol within each date."""
     out = rows.select(*schemas.RAW_COLUMNS).withColumn(RAW_PARTITION, F.to_date("close_time"))
-    out.sortWithinPartitions(RAW_PARTITION, "symbol").write.mode("append").partitionBy(RAW_PARTITION).parquet(path)
+    order = (RAW_PARTITION, "symbol", "close_time")
+    out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+    out.write.mode("append").partitionBy(RAW_PARTITION).parquet(path)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

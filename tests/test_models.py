@@ -205,3 +205,49 @@ def test_recorded_high_water_mark_follows_the_table(spark, sf001):
     merge_upsert(spark, tables.staging, older, tables.work)
     after = read_hourly(spark, tables.staging)
     assert load_high_water_mark(spark, tables.staging) == (True, scan_high_water_mark(after))
+
+
+def _keyed(spark, *rows):
+    return staging_rows(spark.createDataFrame(list(rows), schemas.RAW))
+
+
+def test_upsert_replaces_a_keyed_row_without_a_close_time(spark):
+    from pyspark.sql import functions as F
+
+    from candleworks.operators.upsert import merge_upsert
+
+    table = f"{run_dir(spark, 'test-null-close')}/staging"
+    delta = _keyed(spark, _raw("AAAUSDT", 0, T(2024, 1, 1, 10, 1), volume=7.0))
+    other = _keyed(spark, _raw("BBBUSDT", 0, T(2024, 1, 1, 10)))
+    stale = delta.withColumn("close_time", F.lit(None).cast("timestamp"))
+    write_hourly(stale.unionByName(other), table)
+    for _ in range(2):
+        merge_upsert(spark, table, delta, table)
+        expected = spark_rows(delta.unionByName(other))
+        assert_same_multiset(spark_rows(read_hourly(spark, table).select(*schemas.STAGING_COLUMNS)), expected)
+
+
+@pytest.mark.parametrize("step", range(6))
+def test_upsert_interrupted_at_any_move_loses_nothing(spark, monkeypatch, step):
+    from candleworks.operators import partitions
+    from candleworks.operators.upsert import merge_upsert
+
+    table = f"{run_dir(spark, 'test-interrupted')}/staging"
+    old = [_raw("AAAUSDT", 3600 * h, T(2024, 1, 1, 10)) for h in range(3)]
+    new = [_raw("AAAUSDT", 3600 * h, T(2024, 1, 1, 11), volume=9.0) for h in range(2)]
+    write_hourly(_keyed(spark, *old), table)
+    moves, real = [], partitions.move_path
+
+    def failing(spark, src, dst):
+        if len(moves) == step:
+            raise OSError("the process ends here")
+        moves.append(src)
+        real(spark, src, dst)
+
+    monkeypatch.setattr(partitions, "move_path", failing)
+    with pytest.raises(OSError):
+        merge_upsert(spark, table, _keyed(spark, *new), table)
+    monkeypatch.setattr(partitions, "move_path", real)
+    merge_upsert(spark, table, _keyed(spark, *new), table)
+    expected = spark_rows(_keyed(spark, *new, old[2]))
+    assert_same_multiset(spark_rows(read_hourly(spark, table).select(*schemas.STAGING_COLUMNS)), expected)
