@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.paths import MARKER_PATTERN, bucket_label_from_object, marker_to_glob
 from candleworks.functions.time import to_timestamp_literal
+from candleworks.operators.partitions import NULL_VALUE
 
 LAKE_ROOT = "/lake/"
 POLL_LIMIT = 1000
@@ -48,6 +49,22 @@ def committed_partitions(objects: DataFrame, load_log: DataFrame, limit: int = P
     return pending.orderBy(F.col("folder_ts").asc_nulls_last()).limit(limit)
 
 
+def pending_commits(commits: DataFrame, load_log: DataFrame, limit: int = POLL_LIMIT) -> DataFrame:
+    """Buckets whose newest commit version has no successful load, oldest first, capped per poll.
+
+    The version takes the place of the marker's generation.
+    """
+    loaded = load_log.where(F.col("status") == F.lit("SUCCESS")).select(
+        F.col("folder_ts").alias("bucket"), F.col("generation").alias("version")
+    )
+    newest = commits.groupBy("folder_ts").agg(F.max("version").alias("generation"))
+    same = F.col("folder_ts").eqNullSafe(F.col("bucket")) & (F.col("generation") == F.col("version"))
+    pending = newest.join(loaded, same, "left_anti")
+    marker = F.concat(F.lit("folder_ts="), F.coalesce("folder_ts", F.lit(NULL_VALUE)), F.lit("/_SUCCESS"))
+    pending = pending.withColumn("source_object", F.replace(marker, F.lit(":"), F.lit("%3A")))
+    return pending.orderBy(F.col("folder_ts").asc_nulls_last()).limit(limit)
+
+
 def data_files(objects: DataFrame) -> DataFrame:
     """Data files of buckets, with their decoded label: last path part starts with 'part-'."""
     return objects.withColumn("folder_ts", bucket_label_from_object("object_name")).where(

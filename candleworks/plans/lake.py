@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from candleworks.operators import listing, watermarks
 from candleworks.operators.compaction import rewrite_buckets
 from candleworks.operators.dedup import dedup_latest, keyed
 from candleworks.operators.partitions import finish_replacement
-from candleworks.session import run_dir
+from candleworks.session import delete_path, list_names, newest_change, path_exists, run_dir
 from candleworks.sources import lake as lk
 from candleworks.sources.tables import read_table
+from candleworks.streaming.landing import LakeLanding
 
 # Retention is judged as of the end of the bundled half-year of data.
 RETENTION_AS_OF = "2025-06-30 00:00:00"
+POLL_INTERVAL_S = 10
+MAX_FAILURES = 3
 
 
 def latest_lake_candles(lake: DataFrame) -> DataFrame:
@@ -59,13 +63,13 @@ def lake_raw_reconcile(lake: DataFrame, raw: DataFrame, width_s: int = 60) -> Da
 
 
 def load_partitions(lake: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Lake rows of the given buckets in the raw table's schema.
+    """Lake rows of the given buckets, the NULL bucket too, in the raw table's schema.
 
     ``buckets`` is one poll's list, at most the poll cap long, so it is
     broadcast to the semi join.
     """
-    chosen = F.broadcast(buckets.select("folder_ts").distinct())
-    return lk.lake_as_raw(lake.join(chosen, on="folder_ts", how="left_semi"))
+    chosen = F.broadcast(buckets.select(F.col("folder_ts").alias("chosen")).distinct())
+    return lk.lake_as_raw(lake.join(chosen, F.col("folder_ts").eqNullSafe(F.col("chosen")), "left_semi"))
 
 
 def load_raw(
@@ -94,24 +98,86 @@ def load_raw(
     if n == 0:
         pending.unpersist()
         return 0
-    next_id = load_log.agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]
-    ids = pending.withColumn("load_id", F.lit(next_id) + F.dense_rank().over(Window.orderBy("folder_ts")))
     files = listing.data_files(objects).select("folder_ts", F.col("object_name").alias("source_object"))
-    stamp = F.lit(loaded_at) if loaded_at else F.current_timestamp()
-    entries = ids.join(files, on="folder_ts", how="left").select(
-        "load_id", "folder_ts", "generation", F.coalesce("source_object", "object_name").alias("source_object"),
-        stamp.alias("loaded_at"),
+    sources = pending.join(files, on="folder_ts", how="left").withColumn(
+        "source_object", F.coalesce("source_object", "object_name")
+    )
+    _append_and_log(lake, pending, sources, load_log, raw_table, log_table, loaded_at)
+    pending.unpersist()
+    return n
+
+
+def _append_and_log(
+    lake: DataFrame,
+    pending: DataFrame,
+    sources: DataFrame,
+    load_log: DataFrame,
+    raw_table: str,
+    log_table: str,
+    loaded_at: dt.datetime | None = None,
+) -> bool:
+    """Append one poll's buckets to raw and log a row per source; whether the append succeeded."""
+    last_id = load_log.agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]
+    entries = sources.select(
+        (F.lit(last_id) + F.dense_rank().over(Window.orderBy("folder_ts"))).alias("load_id"),
+        "folder_ts",
+        "generation",
+        "source_object",
+        (F.lit(loaded_at) if loaded_at else F.current_timestamp()).alias("loaded_at"),
     )
     try:
         lk.append_raw(load_partitions(lake, pending), raw_table)
-        status, error = F.lit("SUCCESS"), F.lit(None).cast("string")
+        error_text = None
     except Exception as exc:  # the failure is recorded and retried by the next run
-        status, error = F.lit("FAILED"), F.lit(str(exc))
-    entries.select("*", status.alias("status"), error.alias("error_message")).select(
+        error_text = str(exc)
+    status = F.lit("SUCCESS" if error_text is None else "FAILED").alias("status")
+    entries.select("*", status, F.lit(error_text).cast("string").alias("error_message")).select(
         *schemas.LOAD_LOG.fieldNames()
     ).write.mode("append").parquet(log_table)
+    return error_text is None
+
+
+def load_commits(spark: SparkSession, lake: LakeLanding, raw_table: str, log_table: str, limit: int = listing.POLL_LIMIT) -> int | None:
+    """One poll: append up to ``limit`` buckets that the landing stream committed and raw lacks.
+
+    Returns the number of buckets loaded, or None if the append failed; the
+    failure is in the log and the same buckets are pending again.
+    """
+    lk.create_raw_table(spark, raw_table)
+    if not path_exists(spark, log_table):
+        spark.createDataFrame([], schemas.LOAD_LOG).write.parquet(log_table)
+    load_log = spark.read.schema(schemas.LOAD_LOG).parquet(log_table)
+    pending = listing.pending_commits(lake.read_commits(), load_log, limit).cache()
+    n = pending.count()
+    loaded = not n or _append_and_log(lake.read_data(), pending, pending, load_log, raw_table, log_table)
     pending.unpersist()
-    return n
+    return n if loaded else None
+
+
+def follow_commits(
+    spark: SparkSession,
+    lake: LakeLanding,
+    raw_table: str,
+    log_table: str,
+    until_done: bool = False,
+    interval_s: float = POLL_INTERVAL_S,
+    limit: int = listing.POLL_LIMIT,
+) -> None:
+    """Poll the landing stream's commits, waiting ``interval_s`` after a poll that loaded nothing.
+
+    With ``until_done`` it returns at the first poll with nothing pending,
+    and raises if the same buckets fail ``MAX_FAILURES`` times in a row.
+    """
+    failures = 0
+    while True:
+        n = load_commits(spark, lake, raw_table, log_table, limit)
+        failures = failures + 1 if n is None else 0
+        if until_done and n == 0:
+            return
+        if until_done and failures == MAX_FAILURES:
+            raise RuntimeError(f"loads keep failing; see the errors in {log_table}")
+        if not n:
+            time.sleep(interval_s)
 
 
 def compact_partitions(
@@ -347,12 +413,10 @@ def file_listing(spark: SparkSession, path: str) -> DataFrame:
 def expire_lake(spark: SparkSession, lake_base: str, as_of, days: int = listing.RETENTION_DAYS) -> list[str]:
     """Drop whole lake buckets, and landing batches, whose newest file is ``days`` old at ``as_of``.
 
-    A bucket folder goes only as a whole, marker included, so no bucket is
-    left half deleted; a landing batch folder goes once all of its files are
-    that old.  Returns the expired bucket labels.
+    A bucket folder goes only as a whole, and its marker's age counts too.  A
+    landing batch stays as long as a living bucket may be rebuilt from it.
+    Returns the expired bucket labels.
     """
-    from candleworks.session import delete_path, list_names, path_exists
-
     base = lake_base.rstrip("/")
     cutoff = to_timestamp_literal(as_of) - F.make_dt_interval(F.lit(int(days)))
     expired: list[str] = []
@@ -364,9 +428,13 @@ def expire_lake(spark: SparkSession, lake_base: str, as_of, days: int = listing.
             .groupBy("_label").agg(F.max("modificationTime").alias("newest"))
             .where(F.col("newest") <= cutoff)
         )
-        for row in buckets.collect():
+        for row in buckets.withColumn("until", F.unix_millis(cutoff)).toLocalIterator():
+            if newest_change(spark, f"{data}/folder_ts={row['_label']}") > row["until"]:
+                continue
             delete_path(spark, f"{data}/folder_ts={row['_label']}")
             expired.append(row["_label"].replace("%3A", ":").replace("%20", " "))
+    living = [n.removeprefix("folder_ts=").replace("%3A", ":") for n in list_names(spark, data)]
+    needed = LakeLanding(spark, base).batches_of(living)
     for folder in ("landing", "quarantine"):
         root = f"{base}/{folder}"
         if not list_names(spark, root):
@@ -377,6 +445,7 @@ def expire_lake(spark: SparkSession, lake_base: str, as_of, days: int = listing.
             .groupBy("_batch").agg(F.max("modificationTime").alias("newest"))
             .where(F.col("newest") <= cutoff)
         )
-        for row in old.collect():
-            delete_path(spark, f"{root}/{row['_batch']}")
+        for row in old.toLocalIterator():
+            if folder == "quarantine" or row["_batch"] not in needed:
+                delete_path(spark, f"{root}/{row['_batch']}")
     return sorted(expired)

@@ -121,6 +121,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def newest_change(spark: SparkSession, path: str) -> int:
+    """Newest modification time of the files directly under ``path``, in epoch milliseconds."""
+    fs, hpath = hadoop_path(spark, path)
+    return max((int(s.getModificationTime()) for s in fs.listStatus(hpath)), default=0)
+
+
 def publish_once(spark: SparkSession, write, final: str, scratch: str) -> bool:
     """Write a folder exactly once: ``write(tmp)`` into scratch, then rename to ``final``.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 CHECKPOINT_INTERVAL = "30 seconds"
+# Input of one micro-batch: a backfill runs as many batches, each of which the cluster can cache.
+BATCH_BYTES = 64 << 30
 
 
 def batch_name(batch_id: int, seq: int = 0) -> str:

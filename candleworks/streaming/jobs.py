@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.plans.ingest import CLOSED_CANDLES_SQL, DECODE_MESSAGES_SQL, FRAME_CHECKS_SQL
+from candleworks.plans.lake import follow_commits
 from candleworks.plans.models import BUILD_STAGING_FULL_SQL
 from candleworks.session import configure, make_dirs, run_dir
+from candleworks.sources.lake import read_raw
 from candleworks.sources.tables import read_table
+from candleworks.streaming.common import BATCH_BYTES
 from candleworks.streaming.landing import LakeLanding, land_stream, read_topic_files
 from candleworks.streaming.normalize import FeedNormalizer, read_frame_files, read_topic_stream
 
@@ -36,6 +39,16 @@ def land_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return land_stream(spark, records, lake)
 
 
+def topic_to_raw_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land the topic, then load the lake into an empty raw table by polls of its commits; returns that table."""
+    configure(spark)
+    base = run_dir(spark, "topic_to_raw")
+    lake = LakeLanding(spark, f"{base}/lake")
+    land_stream(spark, read_topic_files(spark, root, name_glob="topic_messages.parquet"), lake)
+    follow_commits(spark, lake, f"{base}/raw", f"{base}/load_log", until_done=True)
+    return read_raw(spark, f"{base}/raw")
+
+
 def feed_to_lake_job(spark: SparkSession, root: str) -> DataFrame:
     """Frames through the keyed topic into the committed lake, as two chained streams."""
     configure(spark)
@@ -51,7 +64,8 @@ def stream_staging_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     from candleworks.streaming.staging import StagingStream
 
     configure(spark)
-    raw = spark.readStream.schema(schemas.RAW).option("pathGlobFilter", "raw_klines.parquet").parquet(root)
+    raw = spark.readStream.schema(schemas.RAW).option("pathGlobFilter", "raw_klines.parquet")
+    raw = raw.option("maxBytesPerTrigger", BATCH_BYTES).parquet(root)
     stream = StagingStream(spark, run_dir(spark, "stream_staging_upsert"))
     stream.start(raw).awaitTermination()
     return stream.read()
@@ -67,6 +81,11 @@ LAND_STREAM_SQL = (
     "from (" + DECODE_MESSAGES_SQL + ")"
 )
 
+TOPIC_TO_RAW_SQL = (
+    "select symbol, open_time, close_time, open, high, low, close, volume, cast(trades as bigint) as trades, ingested_at\n"
+    "from (" + LAND_STREAM_SQL + ")"
+)
+
 FEED_TO_LAKE_SQL = (
     "select symbol, open_time, close_time, open, high, low, close, volume, trades,\n"
     "  date_trunc('second', ingested_at) as ingested_at,\n"

@@ -39,7 +39,7 @@ from candleworks.operators.compaction import TARGET_BYTES, marker_path, rewrite_
 from candleworks.operators.messages import classify_messages, project_lake, rejected_messages, typed_messages
 from candleworks.operators.watermarks import BUCKET_S, COMMIT_GRACE_S, WATERMARK_DELAY_S
 from candleworks.session import configure, list_names, make_dirs, publish_once, write_marker
-from candleworks.streaming.common import batch_name, parse_batch_name, start
+from candleworks.streaming.common import BATCH_BYTES, batch_name, parse_batch_name, start
 
 # Label of the state row that holds the watermark; no bucket is named so.
 WATERMARK_ROW = "watermark"
@@ -113,6 +113,16 @@ class LakeLanding:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.quarantine}/b-*")
 
+    def batches_of(self, labels: list[str]) -> set[str]:
+        """Landing batches, by folder name, that hold rows of the given buckets or of no bucket."""
+        done = self._batches(self.state)
+        if not done:
+            return set()
+        state = self._previous_state((done[-1][0], done[-1][1] + 1))[0]
+        chosen = self.spark.createDataFrame([(x,) for x in labels], "folder_ts string")
+        kept = state.join(chosen, "folder_ts", "left_semi").unionByName(state.where("folder_ts is null"))
+        return {batch_name(r[0]) for r in kept.select(F.explode("batches")).distinct().toLocalIterator()}
+
     def _batches(self, folder: str) -> list[tuple[int, int]]:
         return sorted(k for k in (parse_batch_name(n) for n in list_names(self.spark, folder)) if k)
 
@@ -197,7 +207,9 @@ class LakeLanding:
         labels = [r["folder_ts"] for r in due]
         name = batch_name(*key)
         if labels:
-            sources = sorted({b for r in due for b in (r["batches"] or [])})
+            # Batches that retention removed held only rows of buckets it removed as well.
+            landed_batches = {b for b, _ in self._batches(self.landing)}
+            sources = sorted({b for r in due for b in (r["batches"] or [])} & landed_batches)
             rewrite_buckets(self.spark, self.read_landed(sources), self.data, labels, self.target_bytes)
         commit_rows = [(r["folder_ts"], r["version"], r["row_count"], mark) for r in due]
         no_batches = F.lit(None).cast("array<bigint>")
@@ -237,10 +249,13 @@ class LakeLanding:
 def read_topic_files(spark: SparkSession, path: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream topic records from Parquet files (the file-backed topic).
 
-    ``name_glob`` limits the files read, e.g. to one table file in a folder.
+    ``name_glob`` limits the files read, e.g. to one table file in a folder;
+    a backfill is cut into batches of ``max_files`` files, or else by size.
     """
     configure(spark)
     reader = spark.readStream.schema(schemas.TOPIC)
+    if not max_files:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if max_files:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from candleworks import schemas
 from candleworks.operators import frames as fr
 from candleworks.session import configure, list_names, publish_once
-from candleworks.streaming.common import CHECKPOINT_INTERVAL, batch_name, parse_batch_name, start
+from candleworks.streaming.common import BATCH_BYTES, CHECKPOINT_INTERVAL, batch_name, parse_batch_name, start
 
 TOPIC_PARTITIONS = 10
 TOPIC_FILE_COLUMNS = ["topic_partition", "topic_offset", "msg_timestamp", "msg_key", "msg_value", "frame_id"]
@@ -142,6 +142,8 @@ def read_frame_files(spark: SparkSession, path: str, name_glob: str | None = Non
     """Stream captured frames from Parquet files with the declared frame schema (S1)."""
     configure(spark)
     reader = spark.readStream.schema(schemas.FRAMES)
+    if not max_files:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if max_files:
@@ -151,7 +153,8 @@ def read_frame_files(spark: SparkSession, path: str, name_glob: str | None = Non
 
 def read_topic_stream(spark: SparkSession, normalizer_topic: str) -> DataFrame:
     """Stream the records a normalizer published, batch folder by batch folder."""
-    return spark.readStream.schema(schemas.TOPIC).parquet(f"{normalizer_topic}/b-*")
+    reader = spark.readStream.schema(schemas.TOPIC).option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(f"{normalizer_topic}/b-*")
 
 
 def kafka_topic_writer(records: DataFrame, servers: str, topic: str = "klines"):
