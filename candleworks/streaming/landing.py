@@ -114,13 +114,15 @@ class LakeLanding:
         return self.spark.read.schema(schema).parquet(f"{self.quarantine}/b-*")
 
     def batches_of(self, labels: list[str]) -> set[str]:
-        """Landing batches, by folder name, that hold rows of the given buckets or of no bucket."""
+        """Landing batches, by folder name, that hold rows of the given buckets, or uncommitted rows."""
         done = self._batches(self.state)
         if not done:
             return set()
         state = self._previous_state((done[-1][0], done[-1][1] + 1))[0]
         chosen = self.spark.createDataFrame([(x,) for x in labels], "folder_ts string")
-        kept = state.join(chosen, "folder_ts", "left_semi").unionByName(state.where("folder_ts is null"))
+        kept = state.join(chosen, "folder_ts", "left_semi").unionByName(
+            state.where("folder_ts is null or committed_rows is null or committed_rows < total_rows")
+        )
         return {batch_name(r[0]) for r in kept.select(F.explode("batches")).distinct().toLocalIterator()}
 
     def _batches(self, folder: str) -> list[tuple[int, int]]:

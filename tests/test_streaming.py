@@ -63,3 +63,48 @@ def test_tap_stream_emits_lines(spark):
     query.awaitTermination()
     expected = spark_rows(ingest.tap_candles_job(spark, root))
     assert expected and sorted(spark_rows(spark.table("tap_lines"))) == sorted(expected)
+
+
+def _message(spark, offset, close_ms):
+    import datetime as dt
+    import json
+
+    from candleworks import schemas
+
+    fields = {"symbol": "AAAUSDT", "open_time": close_ms - 999, "close_time": close_ms, "open": "1", "high": "1", "low": "1",
+              "close": "1", "volume": "1", "trades": 1, "ingested_at": "2024-01-01T00:00:00.000000+00:00"}
+    row = {f.name: None for f in schemas.TOPIC.fields} | {
+        "topic_partition": 0, "topic_offset": offset, "msg_timestamp": dt.datetime(2024, 1, 1),
+        "msg_key": bytearray(b"AAAUSDT"), "msg_value": bytearray(json.dumps(fields).encode())}
+    return spark.createDataFrame([tuple(row.values())], schemas.TOPIC)
+
+
+def test_late_row_after_expiry_opens_its_bucket_anew(spark):
+    import datetime as dt
+    import time
+
+    from candleworks.plans.lake import expire_lake
+    from candleworks.session import list_names, run_dir
+    from candleworks.streaming.landing import LakeLanding
+
+    lake = LakeLanding(spark, f"{run_dir(spark, 'test-expiry')}/lake")
+    start = 1_704_067_200_999
+    lake.process(_message(spark, 0, start), 0)
+    lake.process(_message(spark, 1, start + 600_000), 1)
+    assert lake.read_data().count() == 1
+    # Data files are old enough for this date, but the marker is changed after it.
+    time.sleep(1.1)
+    between = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    time.sleep(1.1)
+    from candleworks.operators.compaction import marker_path
+    from candleworks.session import write_marker
+
+    write_marker(spark, marker_path(lake.data, "2024-01-01 00:00:00"), "again")
+    assert expire_lake(spark, lake.base, between, days=0) == []
+    assert "b-000000000000-000" in list_names(spark, lake.landing)
+    later = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) + dt.timedelta(hours=1)
+    assert expire_lake(spark, lake.base, later, days=0) == ["2024-01-01 00:00:00"]
+    lake.process(_message(spark, 2, start + 1), 2)
+    lake.flush()
+    labels = sorted(r[0] for r in spark_rows(lake.read_data().select("folder_ts")))
+    assert labels == ["2024-01-01 00:00:00", "2024-01-01 00:10:00"]
