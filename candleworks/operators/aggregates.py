@@ -1,4 +1,4 @@
-"""Report aggregates, shares and orderings (A1-A3, A5, W2, J1, O1, O2, P10)."""
+"""Report aggregates, shares and orderings."""
 
 from __future__ import annotations
 

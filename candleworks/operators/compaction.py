@@ -1,4 +1,4 @@
-"""Rewriting lake buckets into files near a target size (S5)."""
+"""Rewriting lake buckets into files near a target size."""
 
 from __future__ import annotations
 

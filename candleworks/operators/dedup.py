@@ -1,4 +1,4 @@
-"""Latest version of each candle (W1)."""
+"""Latest version of each candle."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def keyed(df: DataFrame) -> DataFrame:
 
 
 def project_staging(df: DataFrame) -> DataFrame:
-    """Raw columns with the surrogate key in front (P8)."""
+    """Raw columns with the surrogate key in front."""
     cols = ["symbol", "open_time", "close_time", "open", "high", "low", "close", "volume", "trades", "ingested_at"]
     return df.select(surrogate_key().alias("kline_pk"), *cols)
 

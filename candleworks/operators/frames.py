@@ -1,4 +1,4 @@
-"""Exchange feed frames to closed candles (P1-P5, F1, F2, S15).
+"""Exchange feed frames to closed candles.
 
 A frame is a combined-stream envelope ``{"stream": ..., "data": {"s": SYMBOL,
 "k": {...}}}``.  The candle body is parsed as a string map, because its keys

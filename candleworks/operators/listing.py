@@ -1,4 +1,4 @@
-"""The lake's object listing: markers, pending loads, compaction and retention (S6, S14, F10).
+"""The lake's object listing: markers, pending loads, compaction and retention.
 
 The listing is data (object name, size, update time, generation), so each
 question about the lake is a grouping over it instead of a driver-side walk

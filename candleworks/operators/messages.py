@@ -1,4 +1,4 @@
-"""Candle topic records to typed messages and lake rows (P6, P7, F3-F5).
+"""Candle topic records to typed messages and lake rows.
 
 A record value is a flat JSON object with ten fields; prices and volume may
 arrive as decimal strings or JSON numbers, so every field is read as text

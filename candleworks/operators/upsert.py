@@ -1,4 +1,4 @@
-"""Hour-partitioned tables, high-water marks and the key upsert (S11, S12, A4, P9).
+"""Hour-partitioned tables, high-water marks and the key upsert.
 
 Staging and fact tables are plain Parquet partitioned by ``close_hour``
 (the UTC hour of ``close_time`` as yyyy-MM-dd-HH) and sorted by symbol within

@@ -1,4 +1,4 @@
-"""Event-time watermarks and bucket commits over lake rows (T1-T4).
+"""Event-time watermarks and bucket commits over lake rows.
 
 The landing stream commits a 60-second bucket once the watermark, the
 newest close time seen minus 5 s, passes the bucket start plus the bucket

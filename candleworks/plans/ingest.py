@@ -1,4 +1,4 @@
-"""Batch ingest jobs: frames to candles, topic records to messages, and their audits (M1 in batch)."""
+"""Batch ingest jobs: frames to candles, topic records to messages, and their audits."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Lake jobs: commit decisions, progress, reconciliation, loading, compaction, retention (M3, S5-S7, S14)."""
+"""Lake jobs: commit decisions, progress, reconciliation, loading, compaction, retention."""
 
 from __future__ import annotations
 

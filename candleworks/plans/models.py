@@ -1,4 +1,4 @@
-"""Staging and fact models: full builds, incremental upserts, replays and audits (M4, M5, M9).
+"""Staging and fact models: full builds, incremental upserts, replays and audits.
 
 Staging holds one row per candle key (symbol, close_time), the latest
 version winning, with the surrogate key ``kline_pk``; the fact table is an

@@ -1,4 +1,4 @@
-"""The 24-hour volume reports and the fact-table reports built on them (M6-M8, S13)."""
+"""The 24-hour volume reports and the fact-table reports built on them."""
 
 from __future__ import annotations
 
@@ -183,7 +183,7 @@ def volume_peaks(fact: DataFrame) -> DataFrame:
 
 
 def register_views(spark: SparkSession, fact: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF) -> list[str]:
-    """Serve the three reports as named temporary views (S13)."""
+    """Serve the three reports as named temporary views."""
     views = {
         "volume_share_24h": volume_share_24h(fact, as_of),
         "volume_share_by_category_24h": volume_share_by_category_24h(fact, dim, as_of),

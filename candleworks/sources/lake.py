@@ -1,4 +1,4 @@
-"""The Parquet lake and the raw table (S4, S7, S8).
+"""The Parquet lake and the raw table.
 
 The lake is partitioned by ``folder_ts``, the 60-second bucket of a
 candle's close time.  Spark writes ':' in partition folder names as

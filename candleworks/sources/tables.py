@@ -1,4 +1,4 @@
-"""Table scans with declared schemas, and the symbol dimension (S9, S10)."""
+"""Table scans with declared schemas, and the symbol dimension."""
 
 from __future__ import annotations
 

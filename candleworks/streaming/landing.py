@@ -1,4 +1,4 @@
-"""Land the candle topic in the lake, with watermark-driven bucket commits (M2; S3, S4, T1-T5).
+"""Land the candle topic in the lake, with watermark-driven bucket commits.
 
 One streaming query reads topic records, decodes them and hands each
 micro-batch to ``LakeLanding.process``:

@@ -1,4 +1,4 @@
-"""The feed normalizer: captured frames to keyed candle topic records (M1; S1, S2, T5, T6, S15).
+"""The feed normalizer: captured frames to keyed candle topic records.
 
 One streaming query reads frames and hands each micro-batch to
 ``FeedNormalizer.process``, which
@@ -139,7 +139,7 @@ class FeedNormalizer:
 
 
 def read_frame_files(spark: SparkSession, path: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream captured frames from Parquet files with the declared frame schema (S1)."""
+    """Stream captured frames from Parquet files with the declared frame schema."""
     configure(spark)
     reader = spark.readStream.schema(schemas.FRAMES)
     if not max_files:

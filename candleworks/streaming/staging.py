@@ -1,4 +1,4 @@
-"""Keep the staging table current from raw rows read as a stream (W1 and S12 per micro-batch).
+"""Keep the staging table current from raw rows read as a stream.
 
 Each micro-batch is deduplicated and merged into the touched hours of the
 staging table; a stored row gives way only to a higher-ranked version, so
