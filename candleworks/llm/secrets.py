@@ -11,7 +11,6 @@ p-values by chance more easily than their number suggests.
 
 from __future__ import annotations
 
-import math
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
