@@ -169,6 +169,12 @@ def kafka_topic_writer(records: DataFrame, servers: str, topic: str = "klines"):
     )
 
 
+def feed_to_kafka(frames: DataFrame, symbols: DataFrame, servers: str, topic: str = "klines"):
+    """A writer that publishes each accepted frame of a stream to Kafka; give it a checkpoint and start it."""
+    accepted = fr.filter_symbols(fr.filter_closed(fr.classify_frames(frames)), symbols)
+    return kafka_topic_writer(fr.to_messages(accepted), servers, topic)
+
+
 def tap_stream(
     frames: DataFrame,
     symbols: DataFrame,

@@ -108,3 +108,18 @@ def test_late_row_after_expiry_opens_its_bucket_anew(spark):
     lake.flush()
     labels = sorted(r[0] for r in spark_rows(lake.read_data().select("folder_ts")))
     assert labels == ["2024-01-01 00:00:00", "2024-01-01 00:10:00"]
+
+
+def test_kafka_writer_gets_the_normalized_messages(spark):
+    from candleworks.session import run_dir
+    from candleworks.sources.tables import read_table
+    from candleworks.streaming.common import start
+    from candleworks.streaming.normalize import feed_to_kafka, read_frame_files
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    frames = read_frame_files(spark, root, name_glob="feed_frames.parquet")
+    # The same writer with a sink in memory in place of the broker.
+    writer = feed_to_kafka(frames, read_table(spark, root, "symbol_dim"), "broker:9092").format("memory").queryName("published")
+    start(writer, run_dir(spark, "kafka")).awaitTermination()
+    expected = spark_rows(ingest.normalize_feed_batch_job(spark, root).select("key", "value"))
+    assert expected and sorted(spark_rows(spark.table("published"))) == sorted(expected)
