@@ -3,8 +3,10 @@
 A document's shingle hashes fall into buckets; each bucket keeps its
 smallest hash as a register of two bytes, the exponent and ten leading bits
 of the mantissa.  Documents that agree on a band of registers are candidates.
-In every band group all members are paired with the most central one, so a
-group of any size gives as many pairs as it has members.  Pairs are filtered
+In every band group all members are first paired with the most central one,
+which connects most groups with as many pairs as they have members.  Members
+that this leaves in different components are then compared with each other,
+in blocks of signatures, so that no candidate goes unseen.  Pairs are filtered
 by the estimate of their similarity, corrected for registers that agree by
 chance, and confirmed on their full shingle sets.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,8 @@ BANDS = [(25, 5), (12, 10)]
 CHANCE = 2.0**-10 / 3
 #: Standard errors that an estimate may lie below the limit.
 SLACK = 4
+#: Signatures of a band group that are compared at once with as many others.
+BLOCK = 128
 
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _PROBES = np.random.default_rng(7).integers(0, REGISTERS, (64, REGISTERS))
@@ -70,8 +75,8 @@ def _signed(batch) -> dict:
     return out
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of rows with doc_id and registers: every member of a band group with its centre."""
+def band_groups(signed: DataFrame) -> DataFrame:
+    """Rows that agree on a band with others: doc_id, band, members (the size of the group)."""
     keys = []
     for number, rows in BANDS:
         start = 1
@@ -80,7 +85,11 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             start += 2 * rows
     bands = signed.select("doc_id", F.explode(F.array(*keys)).alias("band"))
     groups = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    shared = written(bands.join(groups, "band"), "bands")
+    return written(bands.join(groups, "band"), "bands")
+
+
+def central_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b): every member of a band group with its centre."""
     # The original of many edited copies shares the largest groups.
     central = shared.groupBy("doc_id").agg(F.sum("members").alias("weight"))
     centres = (
@@ -96,28 +105,83 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     )
 
 
+def _least_agreement(similarity: float) -> float:
+    """Share of equal registers from which on a pair is not clearly below the limit."""
+    error = (similarity * (1 - similarity) / REGISTERS) ** 0.5
+    return CHANCE + (1 - CHANCE) * (similarity - SLACK * error)
+
+
 def _likely(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """Pairs whose estimated similarity is not clearly below the limit."""
     registers = signed.select("doc_id", "registers")
     joined = pairs.join(registers.toDF("a", "of_a"), "a").join(registers.toDF("b", "of_b"), "b")
-    error = (similarity * (1 - similarity) / REGISTERS) ** 0.5
-    least = similarity - SLACK * error
+    least = _least_agreement(similarity)
 
     def estimated(batches):
         for batch in batches:
             a, b = (
                 np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, REGISTERS) for c in ("of_a", "of_b")
             )
-            estimate = ((a == b).mean(1) - CHANCE) / (1 - CHANCE)
-            yield batch.select(["a", "b"]).filter(estimate >= least)
+            yield batch.select(["a", "b"]).filter((a == b).mean(1) >= least)
 
     return joined.select("a", "b", "of_a", "of_b").mapInArrow(estimated, "a long, b long")
 
 
-def links(docs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Confirmed pairs (a, b) of different texts."""
+def open_pairs(shared: DataFrame, signed: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
+    """Likely pairs (a, b) of a band group whose members are in different components of ``found``."""
+    placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
+    )
+    # Of two components at least one is not the group's largest: its members meet all others.
+    largest = (
+        placed.groupBy("band", "component")
+        .agg(F.count("*").alias("n"))
+        .groupBy("band")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
+        .where("parts > 1")
+    )
+    n_blocks = F.ceil(F.col("members") / BLOCK)
+    blocks = written(
+        placed.join(largest, "band")
+        .join(signed.select("doc_id", "registers"), "doc_id")
+        .withColumn("n_blocks", n_blocks)
+        .groupBy("band", "n_blocks", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"))
+        .agg(
+            F.collect_list(
+                F.struct("doc_id", "component", "registers", (F.col("component") != F.col("largest")).alias("outside"))
+            ).alias("others")
+        ),
+        "blocks",
+    )
+    outside = blocks.select(
+        "band",
+        F.filter("others", lambda row: row["outside"]).alias("outside"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("block"),
+    ).where(F.size("outside") > 0)
+    least = _least_agreement(similarity)
+
+    def columns(rows):
+        registers = np.frombuffer(b"".join(rows.field("registers").to_pylist()), "<u2").reshape(-1, REGISTERS)
+        return rows.field("doc_id").to_numpy(), rows.field("component").to_numpy(), registers
+
+    def compared(batches):
+        for batch in batches:
+            pairs = [np.empty((0, 2), np.int64)]
+            for left, right in zip(batch["outside"], batch["others"], strict=True):
+                (a, of_a, x), (b, of_b, y) = columns(left.values), columns(right.values)
+                i, j = np.nonzero(((x[:, None] == y).mean(2) >= least) & (of_a[:, None] != of_b))
+                pairs.append(np.sort(np.stack([a[i], b[j]], 1), 1))
+            found = np.unique(np.concatenate(pairs), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    joined = blocks.join(outside, ["band", "block"]).select("outside", "others")
+    return joined.mapInArrow(compared, "a long, b long").distinct()
+
+
+def links(docs: DataFrame, likely: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of ``likely`` whose texts are similar enough."""
     percent = round(100 * similarity)
-    pairs = written(_likely(candidate_pairs(signed), signed, similarity), "pairs")
+    pairs = written(likely, "pairs")
     texts = docs.select("doc_id", "text")
     joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
@@ -153,7 +217,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     classes = with_words.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.first("registers").alias("registers"))
     classes = written(classes.where("class_id is not null"), "classes")
     different = classes.select(F.col("class_id").alias("doc_id"), "registers").dropDuplicates(["doc_id"])
-    found = components(links(docs, different, similarity))
+    shared = band_groups(different)
+    found = components(links(docs, _likely(central_pairs(shared), different, similarity), similarity))
+    missed = links(docs, open_pairs(shared, different, found, similarity), similarity)
+    found = components(found.toDF("a", "b").unionByName(missed))
     membership = (
         signed.join(classes.select("digest", "class_id"), "digest", "left")
         .join(found, F.col("class_id") == F.col("node"), "left")

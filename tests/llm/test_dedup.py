@@ -114,6 +114,14 @@ def test_near_duplicates_of_edited_copies(spark):
     assert {(r.doc_id, r.kept) for r in kept} == {(None, False), (0, True)}
 
 
+def test_near_duplicates_link_without_their_centre(spark):
+    # Each text is close to its neighbours only, while whole runs of them agree on a band.
+    texts = [" ".join([f"new{k}" for k in range(i)] + [f"w{k}" for k in range(i, 100)]) for i in range(100)]
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(frame(spark, texts), 0.85).collect()}
+    assert got == groups(enumerate(texts), 85)
+    assert {component for _, component, _ in got.values()} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(50, 50), (119, 130)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
