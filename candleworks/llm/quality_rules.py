@@ -3,7 +3,8 @@
 Lines that stand in many different documents of one host (navigation,
 notices, templates) say nothing about a document.  Without them some
 documents have nothing left; those are rejected along with very short and
-repetitive ones.
+repetitive ones.  The first document that holds such a line is not judged by
+it, so of a page with many edited copies one stays.
 """
 
 from __future__ import annotations
@@ -79,24 +80,28 @@ def _measured(batch) -> dict:
 
 
 def boilerplate_lines(measured: DataFrame) -> DataFrame:
-    """Lines that too many different documents of a host hold: source, line.
+    """Lines that too many different documents of a host hold: source, line, first_doc_id.
 
     Copies of one text count as one document, so copying a page does not
     turn its lines into boilerplate.  A null source is a host of its own.
+    ``first_doc_id`` is the smallest id among the holders that did not fail
+    the other rules.
     """
-    different = measured.dropDuplicates(["source", "text_key"])
+    different = measured.groupBy("source", "text_key").agg(
+        F.min(F.when(~F.col("base_failed"), F.col("doc_id"))).alias("doc_id"), F.first("lines").alias("lines")
+    )
     sizes = different.groupBy("source").agg(F.count("*").alias("host_documents"))
     lines = (
-        different.select("source", F.explode("lines.line").alias("line"))
+        different.select("doc_id", "source", F.explode("lines.line").alias("line"))
         .groupBy("source", "line")
-        .agg(F.count("*").alias("documents"))
+        .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc_id"))
         .where(F.col("documents") >= MIN_LINE_DOCUMENTS)
     )
     hosts = sizes.withColumnRenamed("source", "host")
     return (
         lines.join(hosts, lines.source.eqNullSafe(hosts.host))
         .where(F.col("documents") > MAX_LINE_SHARE * F.col("host_documents"))
-        .select("source", "line")
+        .select("source", "line", "first_doc_id")
     )
 
 
@@ -105,30 +110,38 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks documents of too few words or too much repetition;
     ``n_boilerplate_words`` counts the words in boilerplate lines; ``kept`` is
-    false for both kinds of rejects.  Null and empty texts have no words and
+    false for both kinds of rejects.  A boilerplate line does not count against
+    the first document of its host that holds it.  Null and empty texts have no words and
     are rejected.
     """
     keyed = docs.select("doc_id", "source", text_key(F.col("text")).alias("text_key"), "text")
     schema = f"doc_id long, source string, text_key long, {MEASURES}, lines array<struct<line: long, words: long>>"
-    measured = written(map_texts(keyed, _measured, schema, "doc_id", "source", "text_key"), "measures")
+    failed = (F.col("n_words") < MIN_WORDS) | (
+        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    )
+    measured = written(map_texts(keyed, _measured, schema, "doc_id", "source", "text_key"), "measures").withColumn(
+        "base_failed", failed
+    )
     frequent = boilerplate_lines(measured).withColumnRenamed("source", "host")
     lines = measured.dropDuplicates(["doc_id", "text_key"]).select(
         "doc_id", "source", "text_key", F.inline("lines")
     )
+    elsewhere = ~F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
     lost = (
         lines.join(frequent, (lines.line == frequent.line) & lines.source.eqNullSafe(frequent.host))
         .groupBy("doc_id", "text_key")
-        .agg(F.sum("words").alias("n_boilerplate_words"))
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+        .agg(
+            F.sum("words").alias("n_boilerplate_words"),
+            F.sum(F.when(elsewhere, F.col("words")).otherwise(0)).alias("n_lost_words"),
+        )
     )
-    remaining = F.col("n_words") - F.col("n_boilerplate_words")
+    remaining = F.col("n_words") - F.col("n_lost_words")
+    names = [part.split()[0] for part in MEASURES.split(", ")]
     return (
         join_by_document(measured.drop("lines"), lost)
-        .fillna(0, ["n_boilerplate_words"])
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (remaining >= MIN_REMAINING * F.col("n_words")))
+        .fillna(0, ["n_boilerplate_words", "n_lost_words"])
+        .withColumn("kept", ~F.col("base_failed") & (remaining >= MIN_REMAINING * F.col("n_words")))
+        .select("doc_id", "source", "text_key", *names, "n_boilerplate_words", "base_failed", "kept")
     )
 
 

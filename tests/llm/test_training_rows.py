@@ -48,6 +48,18 @@ def test_quality_measures_of_given_documents(spark, folder):
     assert not any(r.kept and r.base_failed for r in rows)
 
 
+def test_one_of_many_edited_copies_is_kept(spark):
+    page = [" ".join(f"l{line}w{k}" for k in range(10)) for line in range(12)]
+    copies = ["\n".join([*page[:i], f"edited line {i}", *page[i + 1 :]]) for i in range(12)]
+    others = [" ".join(f"d{i}w{k}" for k in range(30)) for i in range(78)]
+    # The smallest id holds the page's lines but is rejected for its repetitions.
+    texts = ["\n".join(page * 2), *copies, *others]
+    rows = quality_verdicts(frame(spark, texts)).collect()
+    kept = {r.doc_id for r in rows if r.kept}
+    assert 1 in kept and not kept & {0, *range(3, 13)}
+    assert kept >= set(range(13, 91))
+
+
 def test_documents_of_host_boilerplate_are_rejected(spark):
     menu = "home about contact imprint privacy terms help search login basket"
     own = [" ".join(f"d{i}w{k}" for k in range(30)) for i in range(40)]
