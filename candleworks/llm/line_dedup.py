@@ -17,6 +17,8 @@ from candleworks.llm.text import documents, join_by_document, text_key, written
 MIN_SITES = 10
 #: Estimates within this share of the limit are replaced by exact counts.
 MARGIN = 0.15
+#: A letter or digit of any script, or an underscore; ``\w`` alone knows only ASCII.
+WORD_CHARACTER = r"[\w\p{L}\p{N}]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def _lines(docs: DataFrame) -> DataFrame:
             "source",
             F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("position", "_line"),
         )
-        .where(F.col("_line").rlike(r"\w"))
+        .where(F.col("_line").rlike(WORD_CHARACTER))
         .withColumn("line", F.xxhash64(plain))
         .drop("_line")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.llm.decontamination import contamination
-from candleworks.llm.line_dedup import drop_widespread_lines
+from candleworks.llm.line_dedup import WORD_CHARACTER, drop_widespread_lines
 from candleworks.llm.near_duplicates import near_duplicates
 from candleworks.llm.packing import TOKENIZER, pack_documents
 from candleworks.llm.quality_rules import quality_verdicts
@@ -35,7 +35,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that many sites share, and drop documents that had nothing else."""
-    cut = drop_widespread_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\w"))
+    cut = drop_widespread_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(WORD_CHARACTER))
     n_chars = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
     return cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -10,6 +10,7 @@ from candleworks.llm.components import components
 from candleworks.llm.line_dedup import drop_widespread_lines
 from candleworks.llm.near_duplicates import near_duplicates, near_duplicates_job
 from candleworks.llm.passages import drop_repeated_passages, repeated_passages_job
+from corpus_pipeline import drop_shared_lines
 from tests.llm.test_scans import frame, given
 
 
@@ -27,6 +28,18 @@ def test_lines_of_many_sites_stay_in_their_first_document(spark):
     assert drop_widespread_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_lines_of_any_script(spark):
+    shared = ["Все права защищены", "版权所有", "All rights reserved"]
+    own = ["Своя строка номер", "自己的文字"]
+    texts = ["\n".join([*shared, f"{own[i % 2]} {'я' * i}"]) for i in range(12)]
+    rows = [(i, text, f"site{i}", len(text)) for i, text in enumerate(texts)]
+    # Without the shared line, only letters outside ASCII are left.
+    rows.append((12, "All rights reserved\n独立的中文内容", "site12", 27))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in drop_shared_lines(spark, docs, "").collect()}
+    assert got == {0: texts[0], 12: "独立的中文内容"} | {i: texts[i].split("\n")[3] for i in range(1, 12)}
+
+
 def remains(docs):
     seen, out = set(), {}
     for doc_id, text in sorted(docs):
