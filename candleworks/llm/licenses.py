@@ -67,7 +67,12 @@ TEMPLATES = [
         False,
     ),
     Template("cc-by-nc", "licensed under cc by nc", False),
+    Template("cc-by-nc", "licensed under a creative commons attribution noncommercial", False),
+    Template("cc-by-sa", "licensed under cc by sa", False),
+    Template("cc-by-sa", "licensed under a creative commons attribution sharealike", False),
     Template("cc-by", "licensed under a creative commons attribution", False),
+    Template("cc0", "licensed under cc0", False),
+    Template("cc0", "licensed under a creative commons zero", False),
     Template("all-rights-reserved", "all rights reserved", False),
 ]
 
@@ -77,6 +82,8 @@ NOTICE_GRAM = 3
 MAX_SHIFT = 3
 #: Share of a notice's grams that a span must match.
 MIN_COVERAGE = 0.6
+#: Notices of up to so many grams differ only in their last word, which a span must match.
+SHORT_NOTICE = 5
 
 
 def _gram_hash(position: Column, size: int) -> Column:
@@ -118,7 +125,7 @@ def license_spans(docs: DataFrame, templates: list[Template] = TEMPLATES) -> Dat
     """Spans of license text: doc_id, text_key, label, is_name, first_word, last_word, coverage.
 
     Positions are in words from 0, ``last_word`` inclusive.  Names match only
-    whole; notices match from ``MIN_COVERAGE`` on.  Rows with a null text have
+    whole; notices match from ``MIN_COVERAGE`` on, short ones only with their last word.  Rows with a null text have
     no spans; repeated rows give each span once per (doc_id, text).
     """
     spark = docs.sparkSession
@@ -153,9 +160,11 @@ def license_spans(docs: DataFrame, templates: list[Template] = TEMPLATES) -> Dat
         .groupBy(*copy, "run", "label", "is_name", "grams")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("matched"),
+            F.max(F.array_max("matched")).alias("last_matched"),
             F.min("first_word").alias("first_word"),
             F.max("last_word").alias("last_word"),
         )
+        .where((F.col("grams") > SHORT_NOTICE) | (F.col("last_matched") == F.col("grams") - 1))
     )
     coverage = F.col("matched") / F.col("grams")
     return merged.where(coverage >= F.when(F.col("is_name"), 1.0).otherwise(MIN_COVERAGE)).select(
