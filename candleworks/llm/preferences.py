@@ -35,7 +35,9 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
 
     Both tables have conv_id, turn, role and text.  Result: conv_id, block
     (0 for the first ``BLOCK_TURNS`` turns), prompt (text), chosen and rejected
-    (arrays of (text, trained) in order), n_prompt_turns.
+    (arrays of (text, trained) in order), n_prompt_turns, n_blocks (rows of the
+    conversation).  With more than one, the whole prompt and completions are
+    those of all its rows, joined in order of block.
 
     Repeated rows count once.  Turns with the same number are one turn, their
     rows in order of role and text.  A null turn number comes before turn 0, a
@@ -50,6 +52,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         .where(F.col("conv_id").isNotNull())
         .distinct()
     )
+    block = F.floor(F.greatest("turn", F.lit(0)) / BLOCK_TURNS)
     # Sums of hashes compare the rows of a turn without collecting them.
     content = F.xxhash64("role", "text").cast("decimal(20,0)")
     sign = F.when(F.col("is_chosen"), 1).otherwise(-1)
@@ -61,6 +64,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
             F.min(F.when((F.col("difference") != 0) | (F.col("more") != 0), F.col("turn"))).alias("fork"),
             F.max("c").alias("in_chosen"),
             F.min("r").alias("only_chosen"),
+            F.size(F.collect_set(block)).cast("long").alias("n_blocks"),
         )
         .where(F.col("in_chosen") & ~F.col("only_chosen"))
     )
@@ -76,11 +80,12 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         .withColumn("part", part)
         .where((F.col("part") != "prompt") | F.col("is_chosen"))
         .withColumn("parts", _parts())
-        .groupBy("conv_id", F.floor(F.greatest("turn", F.lit(0)) / BLOCK_TURNS).alias("block"))
+        .groupBy("conv_id", block.alias("block"))
         .agg(
             F.array_join(segments("prompt")["text"], "").alias("prompt"),
             segments("chosen").alias("chosen"),
             segments("rejected").alias("rejected"),
             F.count_distinct(F.when(F.col("part") == "prompt", F.col("turn"))).alias("n_prompt_turns"),
+            F.first("n_blocks").alias("n_blocks"),
         )
     )

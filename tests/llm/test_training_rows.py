@@ -139,3 +139,16 @@ def test_preference_pairs(spark):
     assert [tuple(s) for s in first.rejected] == [("<|assistant|>\n", False), ("5<|end|>\n", True)]
     assert (second.conv_id, second.chosen, second.rejected, second.n_prompt_turns) == (2, [], [], 1)
     assert format_preferences(frames[0].limit(0), frames[1]).count() == 0
+
+
+def test_long_conversations_tell_their_blocks(spark):
+    # Made-up chat turns for the test; the conversations part after turn 1,000.
+    schema = "conv_id long, turn long, role string, text string"
+    start = [(1, i, "user", f"turn {i}") for i in range(1005)]
+    frames = [
+        spark.createDataFrame([*start, (1, 1005, "assistant", answer), (2, 0, "assistant", answer)], schema)
+        for answer in ("yes", "no")
+    ]
+    rows = format_preferences(*frames).orderBy("conv_id", "block").collect()
+    assert [(r.conv_id, r.block, r.n_blocks) for r in rows] == [(1, 0, 2), (1, 1, 2), (2, 0, 1)]
+    assert "".join(r.prompt for r in rows[:2]) == "".join(f"<|user|>\nturn {i}<|end|>\n" for i in range(1005))
