@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,23 @@ def test_near_duplicates_link_without_their_centre(spark):
     assert {component for _, component, _ in got.values()} == {0}
 
 
+def test_near_duplicates_of_a_large_group_around_the_limit(spark):
+    # Copies with random edits: some are close to the original, some only to another copy, most to nothing.
+    rng = np.random.default_rng(4)
+    words, texts = [f"w{i}" for i in range(150)], []
+    for n in range(1500):
+        if n % 5 == 4:
+            copy = texts[-1].split()
+            copy[int(rng.integers(150))] = f"again{n}"
+        else:
+            copy = list(words)
+            for place in rng.integers(0, 150, rng.integers(1, 9)):
+                copy[place] = f"n{n}p{place}"
+        texts.append(" ".join(copy))
+    got = {r.doc_id: tuple(r)[1:] for r in near_duplicates(frame(spark, texts), 0.85).collect()}
+    assert got == groups(enumerate(texts), 85)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(50, 50), (119, 130)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
