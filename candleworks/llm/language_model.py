@@ -31,6 +31,8 @@ SYMBOL_BYTES = 64
 #: Symbols that rarer words share, by a hash of their last two bytes.
 ENDINGS = 256
 STATES = 8
+#: Chance of a move to a state chosen blindly.
+ANY_MOVE = 1e-4
 ROUNDS = 4
 #: Words a worker counts before it passes them on.
 COUNTED_WORDS = 500_000
@@ -128,20 +130,20 @@ def _lines(batch) -> list[np.ndarray]:
     return [np.frombuffer(line, np.int32) for line in batch["symbols"].to_pylist()]
 
 
-def expected_counts(lines: DataFrame, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, moves and emissions that ``model`` expects in all ``lines``, summed over partitions."""
-    n_symbols, states = model.emissions.shape
+def expected_counts(lines: DataFrame, model: Model) -> Model:
+    """Uses of starts, moves and emissions that ``model`` expects in all ``lines``, summed over partitions."""
+    states, n_symbols = model.emissions.shape
+    # Only a symbol's relative emissions matter here, and they fit short numbers.
+    short = Model(*(part.astype(np.float32) for part in (*model[:2], model.emissions / model.emissions.max(0))))
 
     def expected(batches):
-        counts = Counts(model)
+        counts = Counts(short)
         for batch in batches:
             counts.add(_lines(batch))
         # Moves and starts follow the symbols.
-        rows = np.vstack([counts.emissions, counts.moves, counts.start])
+        rows = np.vstack([counts.emissions.T, counts.moves, counts.start])
         used = np.flatnonzero(rows.any(1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), *(pa.array(rows[used, k]) for k in range(states))], ["row", *(f"s{k}" for k in range(states))]
-        )
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(rows[used, k]) for k in range(states))], ["row", *names])
 
     names = [f"s{k}" for k in range(states)]
     parts = lines.select("symbols").mapInArrow(expected, "row long, " + ", ".join(f"{name} double" for name in names))
@@ -150,20 +152,24 @@ def expected_counts(lines: DataFrame, model: Model) -> tuple[np.ndarray, np.ndar
     rows = np.zeros((n_symbols + states + 1, states))
     for row in found:
         rows[row[0]] = row[1:]
-    return rows[-1], rows[n_symbols:-1], rows[:n_symbols]
+    return Model(rows[-1], rows[n_symbols:-1], rows[:n_symbols].T)
+
+
+def _shares(uses: np.ndarray) -> np.ndarray:
+    return uses / uses.sum(-1, keepdims=True)
 
 
 def trained_model(lines: DataFrame, known: Vocabulary, recipe: Recipe) -> Model:
     """Model after the recipe's rounds of Baum-Welch over all ``lines``, from states that differ at random."""
     unigrams, states = known.unigrams(), recipe.states
-    emissions = unigrams[:, None] * np.random.default_rng(0).uniform(0.5, 1.5, (len(unigrams), states))
-    moves = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    model = Model(np.full(states, 1 / states), moves, emissions / emissions.sum(0))
+    emissions = unigrams * np.random.default_rng(0).uniform(0.5, 1.5, (states, len(unigrams)))
+    moves = 0.1 / states + 0.9 * np.eye(states)
+    model = Model(np.full(states, 1 / states), moves, _shares(emissions))
     for _ in range(recipe.rounds):
-        start, moves, emissions = expected_counts(lines, model)
-        # Each state also saw 50 tokens of the whole corpus, so it knows every symbol.
-        start, moves, emissions = start + 0.1, moves + 0.1, emissions + 50 * unigrams[:, None]
-        model = Model(start / start.sum(), moves / moves.sum(1, keepdims=True), emissions / emissions.sum(0))
+        uses = expected_counts(lines, model)
+        # Any state may follow any other, and each knows every symbol as if it saw 50 tokens of the whole corpus.
+        moves = (1 - ANY_MOVE) * _shares(uses.moves + 0.1) + ANY_MOVE / states
+        model = Model(_shares(uses.start + 0.1), moves, _shares(uses.emissions + 50 * unigrams))
     return model
 
 

@@ -20,7 +20,7 @@ def some_model(states, symbols):
     return Model(
         rng.dirichlet(np.ones(states)),
         rng.dirichlet(np.ones(states), states),
-        rng.dirichlet(np.ones(symbols), states).T.copy(),
+        rng.dirichlet(np.ones(symbols), states),
     )
 
 
@@ -28,7 +28,7 @@ def paths(model, text):
     """Each path of states through a text with its probability."""
     for path in itertools.product(range(len(model.start)), repeat=len(text)):
         steps = math.prod(model.moves[a, b] for a, b in itertools.pairwise(path))
-        yield path, model.start[path[0]] * steps * math.prod(model.emissions[s, k] for s, k in zip(text, path, strict=True))
+        yield path, model.start[path[0]] * steps * math.prod(model.emissions[k, s] for s, k in zip(text, path, strict=True))
 
 
 def test_recursions_equal_sums_over_all_paths(monkeypatch):
@@ -46,7 +46,7 @@ def test_recursions_equal_sums_over_all_paths(monkeypatch):
             for a, b in itertools.pairwise(path):
                 expected[1][a, b] += p / total
             for symbol, state in zip(text, path, strict=True):
-                expected[2][symbol, state] += p / total
+                expected[2][state, symbol] += p / total
     assert np.allclose(log_likelihoods(texts, model), logs)
     counts = Counts(model)
     counts.add(texts)
