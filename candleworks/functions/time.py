@@ -82,3 +82,9 @@ def to_timestamp_literal(value) -> Column:
 def lookback_cutoff(ts, seconds: int) -> Column:
     """``ts`` minus a lookback, e.g. a high-water mark minus five minutes."""
     return _col(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(seconds)))
+
+
+def epoch_micros(when) -> int:
+    """Epoch microseconds of a UTC time given as a datetime or ISO text."""
+    moment = dt.datetime.fromisoformat(str(when))
+    return round(moment.replace(tzinfo=moment.tzinfo or dt.timezone.utc).timestamp() * 1_000_000)

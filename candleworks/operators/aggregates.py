@@ -6,26 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.math import safe_divide
-from candleworks.functions.time import floor_to_seconds, hour_label, to_timestamp_literal
+from candleworks.functions.time import floor_to_seconds, to_timestamp_literal
 
 REPORT_HOURS = 24
 REPORT_BUCKET_S = 300
 
 
 def filter_trailing(fact: DataFrame, as_of, hours: int = REPORT_HOURS) -> DataFrame:
-    """Rows with ``open_time >= as_of - hours``; inclusive, no upper bound.
-
-    When the table carries the hour partition column the same bound is also
-    applied to it, one hour wider, so the scan reads only recent partitions
-    (a candle closes within a second of opening) and the one of rows without
-    a close time.
-    """
-    cutoff = to_timestamp_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(int(hours)))
-    out = fact.where(F.col("open_time") >= cutoff)
-    if "close_hour" in fact.columns:
-        recent = F.col("close_hour") >= hour_label(cutoff - F.expr("INTERVAL 1 HOUR"))
-        out = out.where(F.col("close_hour").isNull() | recent)
-    return out
+    """Rows with ``open_time >= as_of - hours``; inclusive, no upper bound."""
+    return fact.where(F.col("open_time") >= to_timestamp_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(int(hours))))
 
 
 def volume_by_symbol(df: DataFrame) -> DataFrame:

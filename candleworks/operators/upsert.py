@@ -1,36 +1,29 @@
 """Hour-partitioned tables, high-water marks and the key upsert.
 
-Staging and fact tables are plain Parquet partitioned by ``close_hour``
+Staging and fact tables are snapshot tables partitioned by ``close_hour``
 (the UTC hour of ``close_time`` as yyyy-MM-dd-HH) and sorted by symbol within
 each file.  A candle's key contains its close time, so a row never moves
 between hours and an upsert only rewrites the hours its delta touches.  Rows
 whose key says something else than their symbol and close time are kept in
 the NULL hour, which every upsert also looks at.
 
-Each table keeps its high-water mark, the newest ``ingested_at``, in a small
-``_high_water_mark`` file (epoch microseconds; Spark's readers skip names
-starting with '_'), so an incremental run reads one file instead of
-scanning a column of the whole table.
+A table's high-water mark, the newest ``ingested_at``, is part of its
+snapshot, so an incremental run reads one small file instead of scanning a
+column of the whole table, and the mark always fits the rows.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candleworks import schemas
 from candleworks.functions.keys import surrogate_key
 from candleworks.functions.time import hour_label, lookback_cutoff
-from candleworks.operators.partitions import finish_replacement, partition_folder, replace_partitions
-from candleworks.session import hadoop_path, list_names, move_path, path_exists, write_marker
+from candleworks.sources.snapshots import PARTITION, SnapshotTable
 
-PARTITION = "close_hour"
 LOOKBACK_S = 300
 KEY = "kline_pk"
-HWM_FILE = "_high_water_mark"
 
 
 def with_hour(df: DataFrame) -> DataFrame:
@@ -39,60 +32,26 @@ def with_hour(df: DataFrame) -> DataFrame:
     return df.withColumn(PARTITION, F.when(own_key, hour_label("close_time")))
 
 
-def _clustered(df: DataFrame) -> DataFrame:
-    order = (PARTITION, "symbol", "close_time")
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
-
+def write_hourly(df: DataFrame, path: str, elsewhere: int | None = None) -> None:
+    """Make ``df`` the whole staging-shaped table at ``path``; readers see the old one until it is complete.
 
-def write_hourly(df: DataFrame, path: str) -> None:
-    """Write a staging-shaped table partitioned by hour and sorted by symbol.
-
-    Rows are range-partitioned on (hour, symbol, close_time), so each task
-    writes a few contiguous hours and a symbol holding a large share of an
-    hour still splits across tasks.  A full write also records the table's
-    high-water mark.
+    ``elsewhere`` is the newest receipt among rows that belong to the table
+    but are kept elsewhere; it counts towards the high-water mark.
     """
-    out = df if PARTITION in df.columns else with_hour(df)
-    # The newest receipt is observed while the rows are written, not by a second pass.
-    mark = Observation("high_water_mark")
-    out = out.observe(mark, F.unix_micros(F.max("ingested_at")).alias("micros"))
-    _clustered(out).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-    spark = df.sparkSession
-    try:
-        micros = mark.get.get("micros")
-    except Exception:
-        # No metrics come back from a write of no rows; read the mark instead.
-        micros = scan_high_water_mark(read_hourly(spark, path))
-    save_high_water_mark(spark, path, micros)
-
-
-def replace_hours(spark: SparkSession, table: str, rows: DataFrame, hours: list[str | None]) -> None:
-    """Make ``rows`` the whole content of the given hours."""
-    replace_partitions(spark, _clustered(rows), table, PARTITION, hours)
-
+    rows = with_hour(df.select(*schemas.STAGING_COLUMNS))
+    SnapshotTable(df.sparkSession, path).overwrite(rows, elsewhere)
 
-def read_hourly(spark: SparkSession, path: str, schema=schemas.STAGING) -> DataFrame:
-    """Read an hour-partitioned table; the hour stays a string partition column."""
-    if PARTITION not in schema.fieldNames():
-        schema = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
-    return spark.read.schema(schema).parquet(path)
 
+def read_hourly(
+    spark: SparkSession, path: str, opened_since: int | None = None, received_since: int | None = None
+) -> DataFrame:
+    """The newest snapshot of an hourly table, its hour included.
 
-def read_hours(spark: SparkSession, path: str, hours: list[str | None], schema=schemas.STAGING) -> DataFrame:
-    """Read only the given hour partitions of a table.
-
-    Only those folders are listed (after one listing of the table's top
-    folder to skip hours not written yet), rather than every file of the
-    table.
+    With ``opened_since`` or ``received_since`` (epoch microseconds), hours
+    without a row that opened, or was received, since then are not read; the
+    others are read whole.
     """
-    present = set(list_names(spark, path))
-    names = [partition_folder(PARTITION, h) for h in hours]
-    folders = [f"{path.rstrip('/')}/{n}" for n in names if n in present]
-    if PARTITION not in schema.fieldNames():
-        schema = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return SnapshotTable(spark, path).read(opened_since=opened_since, received_since=received_since)
 
 
 def high_water_mark(target: DataFrame, lookback_s: int = LOOKBACK_S) -> DataFrame:
@@ -106,34 +65,9 @@ def scan_high_water_mark(target: DataFrame) -> int | None:
     return target.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
 
 
-def save_high_water_mark(spark: SparkSession, table: str, micros: int | None) -> None:
-    write_marker(spark, f"{table.rstrip('/')}/{HWM_FILE}", "null" if micros is None else str(int(micros)))
-
-
-def load_high_water_mark(spark: SparkSession, table: str) -> tuple[bool, int | None]:
-    """(known, micros) from the table's mark file; unknown when the file is absent."""
-    path = f"{table.rstrip('/')}/{HWM_FILE}"
-    if not path_exists(spark, path):
-        return False, None
-    fs, hpath = hadoop_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        text = (reader.readLine() or "").strip()
-    finally:
-        stream.close()
-    return True, (None if text in ("", "null") else int(text))
-
-
 def table_high_water_mark(spark: SparkSession, table: str) -> int | None:
-    """The table's high-water mark: from its mark file, else by a scan (then recorded)."""
-    known, micros = load_high_water_mark(spark, table)
-    if not known:
-        micros = scan_high_water_mark(read_hourly(spark, table).select("ingested_at"))
-        save_high_water_mark(spark, table, micros)
-    return micros
+    """The high-water mark that an hourly table's newest snapshot records."""
+    return SnapshotTable(spark, table).snapshot().newest
 
 
 def cutoff_from(micros: int | None, lookback_s: int = LOOKBACK_S) -> int | None:
@@ -157,87 +91,31 @@ def filter_incremental(rows: DataFrame, cutoff_micros: int | None) -> DataFrame:
     return rows.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(int(cutoff_micros))))
 
 
-def merge_upsert(spark: SparkSession, table: str, delta: DataFrame, work: str) -> list[str]:
+def _replace_overwritten(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    keys = delta.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    return stored.join(keys, on=KEY, how="left_anti").unionByName(delta)
+
+
+def merge_upsert(spark: SparkSession, path: str, delta: DataFrame, merge=_replace_overwritten) -> list[str | None]:
     """Replace target rows whose key is in ``delta`` and insert the rest.
 
     Only the hours ``delta`` touches, and the NULL hour, are read and
-    rewritten; the others are left as they are.  A failure leaves the table
-    as it was, or decided and finished by the next run (see ``partitions``).
-    Target rows with a NULL key never match and stay.  Returns the hours
-    rewritten.
-
-    The high-water mark after the merge is the larger of the old mark and
-    the delta's newest receipt, unless the row holding the old mark gives way
-    to a version received earlier (then the table is scanned).  Before the
-    hours are swapped the recorded mark is lowered to the smaller of old and new, so a crash in between can only
-    make the next run start earlier, which the idempotent upsert absorbs.
+    rewritten; the others are left as they are.  Readers see the old table
+    until the new snapshot is complete, and after a failure.  Target rows with
+    a NULL key never match and stay.  ``merge(stored, delta)`` can decide
+    otherwise which rows the touched hours hold.  Returns the hours rewritten.
     """
+    table = SnapshotTable(spark, path)
     delta = with_hour(delta.select(*schemas.STAGING_COLUMNS)).persist()
     try:
-        return _merge(spark, table, delta)
+        hours = [r[0] for r in delta.select(PARTITION).distinct().collect()]
+        if not hours:
+            return []
+        before = table.current()
+        if before is not None and None not in hours and any(p.hour is None for p in table.snapshot(before).parts):
+            hours.append(None)
+        stored = table.read(before, hours) if before is not None else delta.limit(0)
+        table.replace_hours(merge(stored, delta), hours, before)
+        return hours
     finally:
         delta.unpersist()
-
-
-def with_null_hour(spark: SparkSession, table: str, hours: list[str | None]) -> list[str | None]:
-    """``hours``, with the NULL hour if the table has one."""
-    present = partition_folder(PARTITION, None) in list_names(spark, table)
-    return hours + [None] if present and None not in hours else hours
-
-
-def _merge(spark: SparkSession, table: str, delta: DataFrame) -> list[str]:
-    per_hour = delta.groupBy(PARTITION).agg(F.unix_micros(F.max("ingested_at")).alias("newest")).collect()
-    hours = [r[PARTITION] for r in per_hour]
-    if not hours:
-        return []
-    if not path_exists(spark, table):
-        write_hourly(delta, table)
-        return hours
-    finish_replacement(spark, table)
-    hours = with_null_hour(spark, table, hours)
-    old = table_high_water_mark(spark, table)
-    touched = read_hours(spark, table, hours)
-    keys = delta.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-    newest = max((r["newest"] for r in per_hour if r["newest"] is not None), default=None)
-    marks = [m for m in (old, newest) if m is not None]
-    new = max(marks) if marks else None
-    # The mark can only fall if a stored row gives way to a version received
-    # earlier than itself; find the newest such row.
-    pairs = touched.select(KEY, F.col("ingested_at").alias("_stored")).join(
-        delta.select(KEY, F.col("ingested_at").alias("_incoming")), on=KEY
-    )
-    demoted = (
-        pairs.where(F.col("_stored").isNotNull() & (F.col("_incoming").isNull() | (F.col("_incoming") < F.col("_stored"))))
-        .agg(F.unix_micros(F.max("_stored")))
-        .first()[0]
-    )
-    exact = old is None or demoted is None or demoted < old
-    save_high_water_mark(spark, table, min(marks) if marks else None)
-    merged = touched.join(keys, on=KEY, how="left_anti").unionByName(delta)
-    replace_hours(spark, table, merged, hours)
-    if not exact:
-        new = scan_high_water_mark(read_hourly(spark, table).select("ingested_at"))
-    save_high_water_mark(spark, table, new)
-    return hours
-
-
-def replace_table(spark: SparkSession, df: DataFrame, table: str, work: str) -> None:
-    """Rebuild ``table`` from ``df``: write aside, then swap folders.
-
-    Readers see the old table or the new one, never a mix of both; between the
-    two renames there is none.  The old table is put back if the second fails;
-    otherwise it stays in ``work`` as ``retired-*`` for a retention rule.
-    """
-    tag = uuid.uuid4().hex[:12]
-    fresh = f"{work.rstrip('/')}/rebuild-{tag}"
-    write_hourly(df, fresh)
-    if path_exists(spark, table):
-        retired = f"{work.rstrip('/')}/retired-{tag}"
-        move_path(spark, table, retired)
-        try:
-            move_path(spark, fresh, table)
-        except Exception:
-            move_path(spark, retired, table)
-            raise
-    else:
-        move_path(spark, fresh, table)

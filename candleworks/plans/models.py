@@ -2,8 +2,8 @@
 
 Staging holds one row per candle key (symbol, close_time), the latest
 version winning, with the surrogate key ``kline_pk``; the fact table is an
-incremental copy of staging with its own high-water mark.  Both are Parquet
-tables partitioned by the hour of ``close_time``.
+incremental copy of staging with its own high-water mark.  Both are snapshot
+tables partitioned by the hour of ``close_time``, and share their data folder.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.functions.keys import surrogate_key
-from candleworks.functions.time import to_timestamp_literal
-from candleworks.operators.aggregates import freshness_status
+from candleworks.functions.time import epoch_micros, to_timestamp_literal
+from candleworks.operators.aggregates import REPORT_HOURS, freshness_status
 from candleworks.operators.dedup import reject_null_keys, staging_rows
 from candleworks.operators.upsert import (
     LOOKBACK_S,
@@ -27,8 +27,6 @@ from candleworks.operators.upsert import (
     high_water_mark,
     merge_upsert,
     read_hourly,
-    replace_table,
-    save_high_water_mark,
     scan_high_water_mark,
     table_cutoff,
     with_hour,
@@ -36,6 +34,7 @@ from candleworks.operators.upsert import (
 )
 from candleworks.plans.reports import DEFAULT_AS_OF, register_views, volume_share_by_category_24h
 from candleworks.session import run_dir
+from candleworks.sources.snapshots import SnapshotTable
 from candleworks.sources.tables import load_symbols, read_table
 
 # Freshness grades of the raw table: warn after 24 h, error after 48 h.
@@ -47,20 +46,19 @@ REPLAY_RUNS = 24
 
 
 class StagingTables:
-    """Paths of one deployment's staging and fact tables and their work folder."""
+    """Paths of one deployment's staging and fact tables."""
 
     def __init__(self, base: str):
         base = base.rstrip("/")
         self.staging = f"{base}/staging"
         self.fact = f"{base}/fact"
         self.rejects = f"{base}/rejects"
-        self.work = f"{base}/_work"
 
 
 def build_staging_full(spark: SparkSession, raw: DataFrame, tables: StagingTables) -> DataFrame:
     """Full build of staging from every raw row; rejects NULL keys into a side table."""
     reject_null_keys(raw).write.mode("overwrite").parquet(tables.rejects)
-    replace_table(spark, staging_rows(raw), tables.staging, tables.work)
+    write_hourly(staging_rows(raw), tables.staging)
     return read_hourly(spark, tables.staging).select(*schemas.STAGING_COLUMNS)
 
 
@@ -69,12 +67,11 @@ def run_staging_incremental(
 ) -> list[str]:
     """One incremental staging run: raw rows within the lookback, deduplicated, upserted.
 
-    The cutoff comes from the high-water mark the previous run recorded
-    after its partition swap finished.
+    The cutoff comes from the high-water mark in the table's newest snapshot.
     """
     cutoff = table_cutoff(spark, tables.staging, lookback_s)
     delta = staging_rows(filter_incremental(raw, cutoff))
-    return merge_upsert(spark, tables.staging, delta, tables.work)
+    return merge_upsert(spark, tables.staging, delta)
 
 
 def run_fact_incremental(
@@ -83,13 +80,13 @@ def run_fact_incremental(
     """One incremental fact run: staging rows within the fact's lookback, upserted."""
     cutoff = table_cutoff(spark, tables.fact, lookback_s)
     delta = filter_incremental(staging.select(*schemas.STAGING_COLUMNS), cutoff)
-    return merge_upsert(spark, tables.fact, delta, tables.work)
+    return merge_upsert(spark, tables.fact, delta)
 
 
 def full_refresh(spark: SparkSession, raw: DataFrame, tables: StagingTables) -> DataFrame:
-    """Rebuild staging from all of raw, then the fact as an exact copy of it."""
-    staging = build_staging_full(spark, raw, tables)
-    replace_table(spark, staging, tables.fact, tables.work)
+    """Rebuild staging from all of raw, then let the fact take over its snapshot."""
+    build_staging_full(spark, raw, tables)
+    SnapshotTable(spark, tables.fact).take_over(SnapshotTable(spark, tables.staging))
     return read_hourly(spark, tables.fact).select(*schemas.STAGING_COLUMNS)
 
 
@@ -100,13 +97,20 @@ def replay_hourly_refresh(
     start=REPLAY_START,
     runs: int = REPLAY_RUNS,
     lookback_s: int = LOOKBACK_S,
-) -> DataFrame:
-    """Replay the hourly staging refresh from ``start``: run ``h`` sees raw rows ingested before it."""
+) -> list[int]:
+    """Replay the hourly staging refresh from ``start``: run ``h`` sees raw rows ingested before it.
+
+    Returns the table's snapshot before the first run and after each run; a
+    run that finds nothing new leaves the snapshot before it.
+    """
     first = dt.datetime.fromisoformat(str(start)).replace(tzinfo=dt.timezone.utc)
+    table = SnapshotTable(spark, tables.staging)
+    snapshots = [table.current()]
     for i in range(1, runs + 1):
         visible = raw.where(F.col("ingested_at") < F.lit(first + dt.timedelta(hours=i)))
         run_staging_incremental(spark, visible, tables, lookback_s)
-    return read_hourly(spark, tables.staging).select(*schemas.STAGING_COLUMNS)
+        snapshots.append(table.current())
+    return snapshots
 
 
 def missed_late_versions(full: DataFrame, incr: DataFrame) -> DataFrame:
@@ -181,15 +185,15 @@ def _seed(spark: SparkSession, name: str, fact: DataFrame, fact_table: bool = Fa
     tables = StagingTables(run_dir(spark, name))
     write_hourly(fact, tables.staging)
     if fact_table:
-        write_hourly(fact, tables.fact)
+        SnapshotTable(spark, tables.fact).take_over(SnapshotTable(spark, tables.staging))
     return tables
 
 
 def _seed_touched(spark: SparkSession, fact: DataFrame, source: DataFrame, table: str) -> DataFrame:
     """Make ``table`` the part of ``fact`` that an incremental run over ``source`` can change.
 
-    Returns the rest of ``fact``, which needs no copy.  The table's
-    high-water mark is that of the whole fact.
+    Returns the rest of ``fact``, which needs no copy but counts towards the
+    table's high-water mark.
     """
     mark = scan_high_water_mark(fact)
     touched = with_hour(filter_incremental(source, cutoff_from(mark)).withColumn("kline_pk", surrogate_key()))
@@ -197,8 +201,8 @@ def _seed_touched(spark: SparkSession, fact: DataFrame, source: DataFrame, table
     by_hour = with_hour(fact)
     same = F.col(PARTITION) == F.col("hour")
     kept_out = by_hour.where(F.col(PARTITION).isNotNull()).join(hours, same, "left_anti")
-    write_hourly(by_hour.join(hours, same, "left_semi").unionByName(by_hour.where(F.col(PARTITION).isNull())), table)
-    save_high_water_mark(spark, table, mark)
+    rows = by_hour.join(hours, same, "left_semi").unionByName(by_hour.where(F.col(PARTITION).isNull()))
+    write_hourly(rows, table, elsewhere=mark)
     return kept_out.select(*schemas.STAGING_COLUMNS)
 
 
@@ -248,7 +252,8 @@ def hourly_refresh_replay_job(spark: SparkSession, root: str) -> DataFrame:
     start = to_timestamp_literal(REPLAY_START)
     fact = read_table(spark, root, "kline_fact").where(F.col("ingested_at") < start)
     tables = _seed(spark, "hourly_refresh_replay", fact)
-    return replay_hourly_refresh(spark, read_table(spark, root, "raw_klines"), tables)
+    replay_hourly_refresh(spark, read_table(spark, root, "raw_klines"), tables)
+    return read_hourly(spark, tables.staging).select(*schemas.STAGING_COLUMNS)
 
 
 def missed_late_versions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -267,8 +272,9 @@ def refresh_all(spark: SparkSession, raw: DataFrame, symbols: DataFrame, tables:
     dim = load_symbols(symbols).cache()
     dim.count()
     run_staging_incremental(spark, raw, tables)
-    run_fact_incremental(spark, read_hourly(spark, tables.staging), tables)
-    fact = read_hourly(spark, tables.fact).select(*schemas.STAGING_COLUMNS)
+    run_fact_incremental(spark, read_hourly(spark, tables.staging, received_since=table_cutoff(spark, tables.fact)), tables)
+    since = epoch_micros(as_of) - REPORT_HOURS * 3600 * 1_000_000
+    fact = read_hourly(spark, tables.fact, opened_since=since).select(*schemas.STAGING_COLUMNS)
     register_views(spark, fact, dim, as_of)
     return volume_share_by_category_24h(fact, dim, as_of)
 

@@ -87,6 +87,30 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small file."""
+    fs, hpath = hadoop_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; fail if it exists."""
+    folder, _, name = path.rpartition("/")
+    aside = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    write_marker(spark, aside, text)
+    _, src = hadoop_path(spark, aside)
+    _, dst = hadoop_path(spark, path)
+    context = spark.sparkContext
+    jvm, gateway = context._jvm, context._gateway
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), context._jsc.hadoopConfiguration())
+    # Without the option to overwrite, only one of two writers succeeds.
+    files.rename(src, dst, gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0))
+
+
 def make_dirs(spark: SparkSession, path: str) -> bool:
     fs, hpath = hadoop_path(spark, path)
     return bool(fs.mkdirs(hpath))

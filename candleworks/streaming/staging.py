@@ -11,46 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleworks import schemas
 from candleworks.operators.dedup import dedup_latest, staging_rows
-from candleworks.operators.partitions import finish_replacement
-from candleworks.operators.upsert import (
-    PARTITION,
-    read_hourly,
-    read_hours,
-    replace_hours,
-    save_high_water_mark,
-    scan_high_water_mark,
-    table_high_water_mark,
-    with_hour,
-    with_null_hour,
-    write_hourly,
-)
-from candleworks.session import path_exists
+from candleworks.operators.upsert import merge_upsert, read_hourly
 from candleworks.streaming.common import start
 
 
 def merge_ranked(spark: SparkSession, table: str, delta: DataFrame) -> list[str | None]:
     """Merge ``delta`` into the touched hours, keeping the highest-ranked version per key."""
-    delta = with_hour(delta.select(*schemas.STAGING_COLUMNS)).persist()
-    try:
-        hours = [r[0] for r in delta.select(PARTITION).distinct().collect()]
-        if not hours:
-            return []
-        if not path_exists(spark, table):
-            write_hourly(delta, table)
-            return hours
-        finish_replacement(spark, table)
-        hours = with_null_hour(spark, table, hours)
-        old = table_high_water_mark(spark, table)
-        newest = scan_high_water_mark(delta)
-        merged = dedup_latest(read_hours(spark, table, hours).unionByName(delta), keys=("kline_pk",))
-        replace_hours(spark, table, merged, hours)
-        # A stored row gives way only to a version received no earlier, so the
-        # newest receipt never leaves the table.
-        marks = [m for m in (old, newest) if m is not None]
-        save_high_water_mark(spark, table, max(marks) if marks else None)
-        return hours
-    finally:
-        delta.unpersist()
+
+    def ranked(stored: DataFrame, delta: DataFrame) -> DataFrame:
+        return dedup_latest(stored.unionByName(delta), keys=("kline_pk",))
+
+    return merge_upsert(spark, table, delta, ranked)
 
 
 class StagingStream:
@@ -67,6 +38,4 @@ class StagingStream:
         return start(raw.writeStream.foreachBatch(self.process), self.checkpoint, available_now)
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.table):
-            return self.spark.createDataFrame([], schemas.STAGING)
         return read_hourly(self.spark, self.table).select(*schemas.STAGING_COLUMNS)

@@ -187,24 +187,21 @@ def test_refresh_all_stops_before_writing_on_conflicting_dimension(spark, sf001)
 def test_recorded_high_water_mark_follows_the_table(spark, sf001):
     from pyspark.sql import functions as F
 
-    from candleworks.operators.upsert import load_high_water_mark, scan_high_water_mark
+    from candleworks.operators.upsert import merge_upsert, scan_high_water_mark, table_high_water_mark
     from candleworks.sources.tables import read_table
 
     tables = models.StagingTables(run_dir(spark, "test-hwm"))
     fact = read_table(spark, sf001, "kline_fact")
     write_hourly(fact, tables.staging)
-    assert load_high_water_mark(spark, tables.staging) == (True, scan_high_water_mark(fact))
+    assert table_high_water_mark(spark, tables.staging) == scan_high_water_mark(fact)
     models.run_staging_incremental(spark, read_table(spark, sf001, "raw_klines"), tables)
     table = read_hourly(spark, tables.staging)
-    assert load_high_water_mark(spark, tables.staging) == (True, scan_high_water_mark(table))
-    # A replaced row that held the mark makes the merge rescan the table.
+    assert table_high_water_mark(spark, tables.staging) == scan_high_water_mark(table)
+    # The mark falls when the row that held it gives way to an older version.
     top = table.orderBy(F.col("ingested_at").desc()).limit(1)
-    older = top.withColumn("ingested_at", F.col("ingested_at") - F.expr("INTERVAL 1 DAY")).drop("close_hour")
-    from candleworks.operators.upsert import merge_upsert
-
-    merge_upsert(spark, tables.staging, older, tables.work)
+    merge_upsert(spark, tables.staging, top.withColumn("ingested_at", F.col("ingested_at") - F.expr("INTERVAL 1 DAY")))
     after = read_hourly(spark, tables.staging)
-    assert load_high_water_mark(spark, tables.staging) == (True, scan_high_water_mark(after))
+    assert table_high_water_mark(spark, tables.staging) == scan_high_water_mark(after)
 
 
 def _keyed(spark, *rows):
@@ -222,32 +219,6 @@ def test_upsert_replaces_a_keyed_row_without_a_close_time(spark):
     stale = delta.withColumn("close_time", F.lit(None).cast("timestamp"))
     write_hourly(stale.unionByName(other), table)
     for _ in range(2):
-        merge_upsert(spark, table, delta, table)
+        merge_upsert(spark, table, delta)
         expected = spark_rows(delta.unionByName(other))
         assert_same_multiset(spark_rows(read_hourly(spark, table).select(*schemas.STAGING_COLUMNS)), expected)
-
-
-@pytest.mark.parametrize("step", range(6))
-def test_upsert_interrupted_at_any_move_loses_nothing(spark, monkeypatch, step):
-    from candleworks.operators import partitions
-    from candleworks.operators.upsert import merge_upsert
-
-    table = f"{run_dir(spark, 'test-interrupted')}/staging"
-    old = [_raw("AAAUSDT", 3600 * h, T(2024, 1, 1, 10)) for h in range(3)]
-    new = [_raw("AAAUSDT", 3600 * h, T(2024, 1, 1, 11), volume=9.0) for h in range(2)]
-    write_hourly(_keyed(spark, *old), table)
-    moves, real = [], partitions.move_path
-
-    def failing(spark, src, dst):
-        if len(moves) == step:
-            raise OSError("the process ends here")
-        moves.append(src)
-        real(spark, src, dst)
-
-    monkeypatch.setattr(partitions, "move_path", failing)
-    with pytest.raises(OSError):
-        merge_upsert(spark, table, _keyed(spark, *new), table)
-    monkeypatch.setattr(partitions, "move_path", real)
-    merge_upsert(spark, table, _keyed(spark, *new), table)
-    expected = spark_rows(_keyed(spark, *new, old[2]))
-    assert_same_multiset(spark_rows(read_hourly(spark, table).select(*schemas.STAGING_COLUMNS)), expected)

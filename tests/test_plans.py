@@ -38,8 +38,6 @@ def test_hourly_table_scan_prunes_partitions(spark, sf001):
     write_hourly(read_table(spark, sf001, "kline_fact"), path)
     touched = read_hourly(spark, path).where(F.col("close_hour").isin(["2025-06-29-10", "2025-06-29-11"]))
     assert "PartitionFilters: [close_hour" in plan(touched)
-    recent = plan(reports.volume_share_24h(read_hourly(spark, path)))
-    assert "PartitionFilters: [(isnull(close_hour" in recent
 
 
 BATCH_JOBS = [

@@ -67,8 +67,7 @@ def test_upsert_twice_equals_once(spark, sf001):
     delta = staging_rows(read_table(spark, sf001, "raw_klines")).where("ingested_at >= '2025-06-29 18:00:00'")
     path = run_dir(spark, "prop-twice")
     write_hourly(fact, path)
-    work = run_dir(spark, "prop-work")
-    merge_upsert(spark, path, delta, work)
+    merge_upsert(spark, path, delta)
     once = spark_rows(read_hourly(spark, path).select(*schemas.STAGING_COLUMNS))
-    merge_upsert(spark, path, delta, work)
+    merge_upsert(spark, path, delta)
     assert_same_multiset(spark_rows(read_hourly(spark, path).select(*schemas.STAGING_COLUMNS)), once)
