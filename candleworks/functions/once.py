@@ -21,6 +21,26 @@ def with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+#: A JSON number that isn't followed by more of a word or by a colon, which would make it a key.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?!\s*:)"
+
+
+def quoted_numbers(text: Column) -> Column:
+    """JSON text with its numbers as strings, so that a parser keeps the digits that were sent.
+
+    Strings are told apart by their quotes, once escaped quotes are out of the
+    way.  Text that is not valid JSON does not become so.
+    """
+    # Neither control character can stand in JSON, so text that has one stays as it is, and invalid.
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    outside = F.transform(
+        F.split(plain, '"'),
+        lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, _NUMBER, '"$0"')).otherwise(part),
+    )
+    quoted = F.replace(F.replace(F.array_join(outside, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.when(text.contains("\x01") | text.contains("\x02"), text).otherwise(quoted)
+
+
 def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the JSON object in ``text`` as a string map, parsed once; NULL for anything else.
 

@@ -2,9 +2,8 @@
 
 A frame is a combined-stream envelope ``{"stream": ..., "data": {"s": SYMBOL,
 "k": {...}}}``.  The candle body is parsed as a string map, because its keys
-``t`` and ``T`` differ only by case and a struct would confuse them.  Map
-values keep JSON strings as sent; numbers are re-read from the payload text
-where the exact literal matters (the topic value and the monitoring line).
+``t`` and ``T`` differ only by case and a struct would confuse them.  Numbers
+are quoted before the parse, so the map holds every value's text as sent.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.keys import encode_message
-from candleworks.functions.once import with_json_object
+from candleworks.functions.once import STRICT_JSON, quoted_numbers, with_column_once
 from candleworks.functions.time import ingest_stamp, millis_to_timestamp
 
 # Candle body fields every closed frame must carry, as the feed names them.
@@ -21,17 +20,26 @@ REQUIRED_K = ("t", "T", "o", "h", "l", "c", "v", "n")
 PRICE_FIELDS = (("open", "o"), ("high", "h"), ("low", "l"), ("close", "c"), ("volume", "v"))
 
 
-def _is_object(path: str) -> Column:
-    """Whether the payload has an object at ``path``; a map value does not tell it from a string of JSON."""
-    found = F.try_variant_get(F.try_parse_json("payload"), path, "variant")
-    return F.schema_of_variant(found).startswith("OBJECT")
-
-
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add the parsed envelope (``_top``), ``data`` object (``_data``) and candle body (``_k``)."""
-    parsed = with_json_object(frames, "_top", F.col("payload"))
-    parsed = with_json_object(parsed, "_data", F.when(_is_object("$.data"), F.col("_top")["data"]))
-    return with_json_object(parsed, "_k", F.when(_is_object("$.data.k"), F.col("_data")["k"]))
+    """Add the envelope (``_top``), ``data`` object (``_data``) and candle body (``_k``), NULL where there is no such object.
+
+    Of a repeated key the first value counts.
+    """
+    # As the only element of an array a text fails to parse when more follows it.
+    listed = F.concat(F.lit("["), quoted_numbers(F.col("payload")), F.lit("]"))
+    text = with_column_once(frames, "_text", listed)
+    # Declared as objects, data and data.k are NULL when they are strings or numbers.
+    both = F.struct(
+        F.from_json("_text", "array<struct<data:map<string,string>>>", STRICT_JSON).alias("data"),
+        F.from_json("_text", "array<struct<data:struct<k:map<string,string>>>>", STRICT_JSON).alias("body"),
+    )
+    parsed = with_column_once(text, "_parsed", both)
+    return parsed.select(
+        *frames.columns,
+        F.when(F.size("_parsed.data") == 1, F.col("_parsed.data")[0]).alias("_top"),
+        F.when(F.size("_parsed.data") == 1, F.col("_parsed.data")[0]["data"]).alias("_data"),
+        F.when(F.size("_parsed.body") == 1, F.col("_parsed.body")[0]["data"]["k"]).alias("_k"),
+    )
 
 
 def is_closed(k: Column) -> Column:
@@ -88,14 +96,6 @@ def filter_symbols(classified: DataFrame, symbols: DataFrame) -> DataFrame:
     return classified.join(listed, F.lower(F.col("_data")["s"]) == F.col("_sym"), "left_semi")
 
 
-def literal_text(field: str) -> Column:
-    """A body field's text as sent: a string's content, a number's literal, or NULL."""
-    # The body is flat, so its fields stand before the next brace.
-    pattern = r'"k"\s*:\s*\{[^{}]*?"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'
-    number = F.regexp_extract(F.col("payload"), pattern, 1)
-    return F.when(number != F.lit(""), number).otherwise(F.col("_k")[field])
-
-
 def flatten_candles(accepted: DataFrame) -> DataFrame:
     """Typed candle rows; ``ingested_at`` is the frame's receipt time."""
     k = F.col("_k")
@@ -117,7 +117,7 @@ def message_fields(accepted: DataFrame) -> list[Column]:
         F.col("_data")["s"].alias("symbol"),
         k["t"].try_cast("bigint").alias("open_time"),
         k["T"].try_cast("bigint").alias("close_time"),
-        *[literal_text(src).alias(name) for name, src in PRICE_FIELDS],
+        *[k[src].alias(name) for name, src in PRICE_FIELDS],
         k["n"].try_cast("int").alias("trades"),
         ingest_stamp(F.col("received_at")).alias("ingested_at"),
     ]
@@ -144,9 +144,9 @@ def tap_line(accepted: DataFrame) -> DataFrame:
     line = F.concat(
         shown(F.col("_data")["s"]),
         F.lit(" | close="),
-        shown(literal_text("c")),
+        shown(F.col("_k")["c"]),
         F.lit(" | volume="),
-        shown(literal_text("v")),
+        shown(F.col("_k")["v"]),
         F.lit(" | trades="),
         shown(n),
     )

@@ -1,5 +1,6 @@
 """Rows that are legal but rare: missing or impossible times, and text that is almost JSON."""
 
+import json
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.time import millis_to_timestamp, partition_label_ms
 from candleworks.operators.aggregates import filter_trailing
-from candleworks.operators.frames import classify_frames, literal_text
+from candleworks.operators.frames import classify_frames, to_messages
 from candleworks.operators.messages import classify_messages
 from candleworks.plans import reports
 from candleworks.streaming.landing import LakeLanding
@@ -53,10 +54,37 @@ def test_only_json_objects_are_frames(spark):
     assert [r._reason for r in got] == [reason for _, reason in FRAMES]
 
 
-def test_literal_text_comes_from_the_candle(spark):
-    text = '{"c":7,"data":{"s":"A","c":8,"k":' + CANDLE + "}}"
-    frames = classify_frames(spark.createDataFrame([(0, text)], "frame_id long, payload string"))
-    assert frames.select(literal_text("c")).first()[0] == "101.0"
+# Bodies invented for the test, after the candle's "c": what surrounds the volume, and its text.
+VOLUMES = [
+    ('"v":1.50', "1.50"),
+    ('"V":9,"z":{"v":9,"q":"}"},"v":1.50', "1.50"),
+    ('"q":"a\\"{\\\\","v":-1.50E+3', "-1.50E+3"),
+    ('"q":"\\"v\\":7,","v" : 0.00024247', "0.00024247"),
+    ('"v":"1.50"', "1.50"),
+    ('"v":1.50,"i":"1s","i":"1s"', "1.50"),
+    ('"v":null', None),
+]
+
+
+@pytest.mark.parametrize("before", ["", '"k":{"v":9.0,"c":7},', '"c":7,"data2":{"k":{"v":8}},'])
+def test_messages_keep_numbers_as_sent(spark, before):
+    texts = [
+        f'{{{before}"data":{{"s":"A","s":"A","k":{{"t":1,"T":2,"o":1.10,"h":2,"l":1,"c":"101.0","n":3,"x":true,{volume}}}}}}}'
+        for volume, _ in VOLUMES
+    ]
+    frames = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "frame_id long, payload string, received_at timestamp")
+    classified = classify_frames(frames)
+    assert [r._reason for r in classified.collect()] == [None] * len(VOLUMES)
+    values = [json.loads(bytes(r.value)) for r in to_messages(classified).orderBy("frame_id").collect()]
+    assert [(v["open"], v["close"], v["volume"]) for v in values] == [("1.10", "101.0", text) for _, text in VOLUMES]
+
+
+NOT_JSON = ['{"data":01}', '{"data":1.}', '{"data":.5}', '{"data":+1}', '{1:2}', '{"data":1x}', '{"data":1 2}', '{"data":"\x01"}', "{'a':1}"]
+
+
+def test_quoting_numbers_makes_no_text_valid(spark):
+    frames = spark.createDataFrame(list(enumerate(NOT_JSON)), "frame_id long, payload string")
+    assert {r._reason for r in classify_frames(frames).collect()} == {"invalid_json"}
 
 
 def record(offset, close_time):
