@@ -54,8 +54,8 @@ def rejected_messages(classified: DataFrame) -> DataFrame:
     )
 
 
-def typed_messages(classified: DataFrame) -> DataFrame:
-    """Decoded records: ten typed columns, keyed by partition and offset."""
+def typed_messages(classified: DataFrame, *more: str) -> DataFrame:
+    """Decoded records: ten typed columns, keyed by partition and offset, and ``more`` columns."""
     m = F.col("_m")
     return classified.where(F.col("_reason").isNull()).select(
         "topic_partition",
@@ -66,6 +66,7 @@ def typed_messages(classified: DataFrame) -> DataFrame:
         *[m[c].try_cast("double").alias(c) for c in ("open", "high", "low", "close", "volume")],
         m["trades"].try_cast("int").alias("trades"),
         m["ingested_at"].alias("ingested_at"),
+        *more,
     )
 
 
@@ -73,8 +74,8 @@ def decode_messages(records: DataFrame) -> DataFrame:
     return typed_messages(classify_messages(records))
 
 
-def project_lake(messages: DataFrame, width_s: int = BUCKET_S) -> DataFrame:
-    """The lake row: event times as timestamps, whole-second receipt time, bucket label."""
+def project_lake(messages: DataFrame, width_s: int = BUCKET_S, *more: str) -> DataFrame:
+    """The lake row: event times as timestamps, whole-second receipt time, bucket label, and ``more`` columns."""
     return messages.select(
         "symbol",
         millis_to_timestamp("open_time").alias("open_time"),
@@ -87,4 +88,5 @@ def project_lake(messages: DataFrame, width_s: int = BUCKET_S) -> DataFrame:
         "trades",
         parse_ingested_at("ingested_at").alias("ingested_at"),
         partition_label_ms("close_time", width_s).alias("folder_ts"),
+        *more,
     )

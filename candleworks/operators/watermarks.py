@@ -8,6 +8,10 @@ table of lake rows, so batch audits and the stream agree.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import groupby
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,66 @@ COMMIT_GRACE_S = 10
 IDLE_S = 10
 
 
+class Pace(NamedTuple):
+    """How a landing stream decides commits when its topic's partitions can run apart.
+
+    Every ``every_s`` seconds the slowest active partition sets the watermark;
+    a partition is active if a record arrived within ``idle_s`` seconds, which
+    is no longer than ``every_s``.
+    """
+
+    every_s: int = 30
+    idle_s: int = IDLE_S
+
+
+class Clock(NamedTuple):
+    """What a landing stream knows about time; all in epoch microseconds."""
+
+    watermark: int | None = None
+    decided: int | None = None
+    #: Newest close time of each topic partition.
+    newest: dict[str, int] = {}
+
+    def later(self, decided: int | None, watermark: int | None, newest: dict[str, int]) -> Clock:
+        """The clock after another decision; the watermark never falls."""
+        known = [w for w in (self.watermark, watermark) if w is not None]
+        return Clock(max(known, default=None), decided, newest)
+
+
+def decide(clock: Clock, arrivals: Iterable, pace: Pace, until: int, delay_s: int = WATERMARK_DELAY_S) -> list[Clock]:
+    """Clocks at the decisions after ``clock`` up to ``until``, but for those that change nothing.
+
+    ``arrivals`` has one row for each partition and decision with records:
+    decided, topic_partition, last_arrival and newest (close time, or None).
+    With no partition active the newest close time of all counts.
+    """
+    every, idle, delay = (int(s) * 1_000_000 for s in (pace.every_s, pace.idle_s, delay_s))
+    found, now = [], clock
+
+    def mark(newest: dict[str, int], partitions) -> int | None:
+        closes = [newest[p] for p in partitions if p in newest] or list(newest.values())
+        return (min if partitions and any(p in newest for p in partitions) else max)(closes) - delay if closes else None
+
+    def silence(before: int) -> None:
+        # The first decision without any active partition; later ones repeat it.
+        nonlocal now
+        if now.decided is not None and now.decided + every < before:
+            now = now.later(now.decided + every, mark(now.newest, []), now.newest)
+            found.append(now)
+
+    for decided, rows in groupby(sorted(arrivals, key=lambda r: r.decided), key=lambda r: r.decided):
+        silence(decided)
+        rows = list(rows)
+        newest = now.newest | {
+            str(r.topic_partition): max(r.newest, now.newest.get(str(r.topic_partition), r.newest)) for r in rows if r.newest is not None
+        }
+        active = [str(r.topic_partition) for r in rows if r.last_arrival > decided - idle]
+        now = now.later(decided, mark(newest, active), newest)
+        found.append(now)
+    silence(until + every)
+    return found
+
+
 def _seconds(n: int):
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(int(n)))
 

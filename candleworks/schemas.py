@@ -114,6 +114,7 @@ COMMITS = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("watermark", T.TimestampType()),
+        T.StructField("committed_at", T.TimestampType()),
     ]
 )
 
@@ -122,6 +123,7 @@ TABLES = {
     "kline_fact": STAGING,
     "lake_candles": LAKE,
     "topic_messages": TOPIC,
+    "uneven_topic": TOPIC,
     "feed_frames": FRAMES,
     "lake_objects": LAKE_OBJECTS,
     "load_log": LOAD_LOG,

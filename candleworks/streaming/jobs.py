@@ -9,6 +9,7 @@ from candleworks import schemas
 from candleworks.plans.ingest import CLOSED_CANDLES_SQL, DECODE_MESSAGES_SQL, FRAME_CHECKS_SQL
 from candleworks.plans.lake import follow_commits
 from candleworks.plans.models import BUILD_STAGING_FULL_SQL
+from candleworks.operators.watermarks import Pace
 from candleworks.session import configure, make_dirs, run_dir
 from candleworks.sources.lake import read_raw
 from candleworks.sources.tables import read_table
@@ -39,6 +40,15 @@ def land_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return land_stream(spark, records, lake)
 
 
+def land_lagging_topic_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land a topic whose partitions run apart; returns each commit of each bucket, decided every 30 s of arrival."""
+    configure(spark)
+    lake = LakeLanding(spark, run_dir(spark, "land_lagging_topic"), pace=Pace())
+    lake.start(read_topic_files(spark, root, name_glob="uneven_topic.parquet")).awaitTermination()
+    lake.drain()
+    return lake.read_commits().select("folder_ts", "version", "committed_at", "row_count", "watermark")
+
+
 def topic_to_raw_job(spark: SparkSession, root: str) -> DataFrame:
     """Land the topic, then load the lake into an empty raw table by polls of its commits; returns that table."""
     configure(spark)
