@@ -92,6 +92,7 @@ def load_raw(
     yet are left pending.
     """
     lk.create_raw_table(spark, raw_table)
+    _settle_logged(spark, raw_table, log_table)
     landed = lake.select("folder_ts").distinct()
     pending = listing.committed_partitions(objects, load_log).join(landed, "folder_ts", "left_semi").cache()
     n = pending.count()
@@ -116,8 +117,14 @@ def _append_and_log(
     log_table: str,
     loaded_at: dt.datetime | None = None,
 ) -> bool:
-    """Append one poll's buckets to raw and log a row per source; whether the append succeeded."""
-    last_id = load_log.agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]
+    """Append one poll's buckets to raw and log a row per source; whether the append succeeded.
+
+    The candles are staged first and count from the moment the log names their
+    load.  So a run that ends before that leaves nothing, and one that ends
+    after it leaves only files to move, which the next run does.
+    """
+    spark = lake.sparkSession
+    last_id = max([load_log.agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0], *lk.staged_loads(spark, raw_table)])
     entries = sources.select(
         (F.lit(last_id) + F.dense_rank().over(Window.orderBy("folder_ts"))).alias("load_id"),
         "folder_ts",
@@ -126,17 +133,29 @@ def _append_and_log(
         (F.lit(loaded_at) if loaded_at else F.current_timestamp()).alias("loaded_at"),
     )
     try:
-        lk.append_raw(load_partitions(lake, pending), raw_table)
+        lk.stage_load(load_partitions(lake, pending), raw_table, last_id + 1)
         error_text = None
     except Exception as exc:  # the failure is recorded and retried by the next run
         error_text = str(exc)
     status = F.lit("SUCCESS" if error_text is None else "FAILED").alias("status")
     entries.select("*", status, F.lit(error_text).cast("string").alias("error_message")).select(
         *schemas.LOAD_LOG.fieldNames()
-    ).write.mode("append").parquet(log_table)
+    ).coalesce(1).write.mode("append").parquet(log_table)
+    if error_text is None:
+        lk.settle_load(spark, raw_table, last_id + 1)
     return error_text is None
 
 
+def _settle_logged(spark: SparkSession, raw_table: str, log_table: str) -> None:
+    """Add the candles of loads that an interrupted run logged but did not finish."""
+    staged = lk.staged_loads(spark, raw_table)
+    if staged and path_exists(spark, log_table):
+        log = spark.read.schema(schemas.LOAD_LOG).parquet(log_table)
+        logged = log.where(F.col("load_id").isin(staged) & (F.col("status") == "SUCCESS")).select("load_id").distinct()
+        for row in logged.collect():
+            lk.settle_load(spark, raw_table, row.load_id)
+
+
 def load_commits(spark: SparkSession, lake: LakeLanding, raw_table: str, log_table: str, limit: int = listing.POLL_LIMIT) -> int | None:
     """One poll: append up to ``limit`` buckets that the landing stream committed and raw lacks.
 
@@ -146,6 +165,7 @@ def load_commits(spark: SparkSession, lake: LakeLanding, raw_table: str, log_tab
     lk.create_raw_table(spark, raw_table)
     if not path_exists(spark, log_table):
         spark.createDataFrame([], schemas.LOAD_LOG).write.parquet(log_table)
+    _settle_logged(spark, raw_table, log_table)
     load_log = spark.read.schema(schemas.LOAD_LOG).parquet(log_table)
     pending = listing.pending_commits(lake.read_commits(), load_log, limit).cache()
     n = pending.count()

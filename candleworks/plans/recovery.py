@@ -11,7 +11,7 @@ from candleworks import schemas
 from candleworks.operators.messages import classify_messages, project_lake, typed_messages
 from candleworks.plans.ingest import CLOSED_CANDLES_SQL, closed_candles
 from candleworks.session import run_dir
-from candleworks.sources.lake import lake_as_raw
+from candleworks.sources.lake import append_raw, lake_as_raw, read_raw
 from candleworks.sources.tables import read_table
 from candleworks.streaming.jobs import TOPIC_TO_RAW_SQL
 
@@ -26,6 +26,14 @@ def lost_versions(records: DataFrame, raw: DataFrame) -> DataFrame:
     return topic_candles(records).subtract(raw.select(*schemas.RAW_COLUMNS).distinct())
 
 
+def recover_raw(spark: SparkSession, records: DataFrame, raw_table: str) -> None:
+    """Append to the raw table what it lacks of the topic; none of its rows is rewritten.
+
+    What is missing is told by content, so another run, also after a failure, appends only what is still missing.
+    """
+    append_raw(lost_versions(records, read_raw(spark, raw_table)), raw_table)
+
+
 def lost_candles(candles: DataFrame, stages: dict[str, DataFrame]) -> DataFrame:
     """Candles of the feed that at least one stage lacks, with a flag per stage.
 
@@ -48,9 +56,11 @@ def lost_candles(candles: DataFrame, stages: dict[str, DataFrame]) -> DataFrame:
 
 
 def recover_raw_job(spark: SparkSession, root: str) -> DataFrame:
-    """The raw table after the versions it lost were appended; its own rows are not rewritten."""
-    raw = read_table(spark, root, "raw_klines")
-    return raw.select(*schemas.RAW_COLUMNS).unionByName(lost_versions(read_table(spark, root, "topic_messages"), raw))
+    """Recover a raw table that holds the given snapshot; returns the table."""
+    table = f"{run_dir(spark, 'recover_raw')}/raw"
+    append_raw(read_table(spark, root, "raw_klines"), table)
+    recover_raw(spark, read_table(spark, root, "topic_messages"), table)
+    return read_raw(spark, table)
 
 
 def lost_candles_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks import schemas
-from candleworks.session import path_exists
+from candleworks.session import list_names, move_path, path_exists
 
 RAW_PARTITION = "close_date"
+#: Folder name of a staged load, before its id; readers skip it.
+STAGED = "_load-"
 RAW_TABLE_SCHEMA = T.StructType(schemas.RAW.fields + [T.StructField(RAW_PARTITION, T.DateType())])
 
 
@@ -44,12 +46,34 @@ def create_raw_table(spark: SparkSession, path: str) -> None:
         spark.createDataFrame([], RAW_TABLE_SCHEMA).write.partitionBy(RAW_PARTITION).parquet(path)
 
 
-def append_raw(rows: DataFrame, path: str) -> None:
-    """Append candles to the raw table, clustered by symbol within each date."""
+def _clustered(rows: DataFrame):
     out = rows.select(*schemas.RAW_COLUMNS).withColumn(RAW_PARTITION, F.to_date("close_time"))
     order = (RAW_PARTITION, "symbol", "close_time")
-    out = out.repartitionByRange(*order).sortWithinPartitions(*order)
-    out.write.mode("append").partitionBy(RAW_PARTITION).parquet(path)
+    return out.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(RAW_PARTITION)
+
+
+def append_raw(rows: DataFrame, path: str) -> None:
+    """Append candles to the raw table, clustered by symbol within each date."""
+    _clustered(rows).mode("append").parquet(path)
+
+
+def stage_load(rows: DataFrame, path: str, load_id: int) -> None:
+    """Write a load's candles beside the raw table's own, where readers don't see them yet."""
+    _clustered(rows).parquet(f"{path}/{STAGED}{load_id}")
+
+
+def staged_loads(spark: SparkSession, path: str) -> list[int]:
+    """Loads whose candles wait to be added to the raw table, or were given up."""
+    return sorted(int(n.removeprefix(STAGED)) for n in list_names(spark, path) if n.startswith(STAGED))
+
+
+def settle_load(spark: SparkSession, path: str, load_id: int) -> None:
+    """Add a staged load's files to the raw table; what an earlier try has added is not there any more."""
+    staged = f"{path}/{STAGED}{load_id}"
+    for date in [n for n in list_names(spark, staged) if "=" in n]:
+        for name in list_names(spark, f"{staged}/{date}"):
+            move_path(spark, f"{staged}/{date}/{name}", f"{path}/{date}/{name}")
+    move_path(spark, staged, f"{path}/_settled-{load_id}")
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -147,10 +147,10 @@ def test_failed_load_is_logged_and_retried(spark, sf001, monkeypatch):
     read_table(spark, sf001, "load_log").write.parquet(log_table)
     args = (read_table(spark, sf001, "lake_candles"), read_table(spark, sf001, "lake_objects"))
 
-    def broken(rows, path):
+    def broken(rows, path, load_id):
         raise OSError("object store unavailable")  # a failure made up for the test
 
-    monkeypatch.setattr(lk, "append_raw", broken)
+    monkeypatch.setattr(lk, "stage_load", broken)
     pending = lake.load_raw(spark, *args, spark.read.schema(schemas.LOAD_LOG).parquet(log_table), raw_table, log_table)
     log = spark.read.schema(schemas.LOAD_LOG).parquet(log_table)
     failed = log.where("status = 'FAILED' and error_message like '%object store unavailable%'")
