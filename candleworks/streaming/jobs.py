@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks import schemas
+from candleworks.operators.watermarks import Pace
 from candleworks.plans.ingest import CLOSED_CANDLES_SQL, DECODE_MESSAGES_SQL, FRAME_CHECKS_SQL
 from candleworks.plans.lake import follow_commits
-from candleworks.plans.models import BUILD_STAGING_FULL_SQL
-from candleworks.operators.watermarks import Pace
+from candleworks.plans.models import BUILD_STAGING_FULL_SQL, DEDUP_SQL_TEMPLATE
 from candleworks.session import configure, make_dirs, run_dir
 from candleworks.sources.lake import read_raw
 from candleworks.sources.tables import read_table
 from candleworks.streaming.common import BATCH_BYTES
 from candleworks.streaming.landing import LakeLanding, land_stream, read_topic_files
+from candleworks.streaming.live import LiveVolume
 from candleworks.streaming.normalize import FeedNormalizer, read_frame_files, read_topic_stream
 
 
@@ -49,6 +50,14 @@ def land_lagging_topic_job(spark: SparkSession, root: str) -> DataFrame:
     return lake.read_commits().select("folder_ts", "version", "committed_at", "row_count", "watermark")
 
 
+def live_volume_5min_job(spark: SparkSession, root: str) -> DataFrame:
+    """Five-minute volume per symbol after the whole topic was read as a stream."""
+    configure(spark)
+    live = LiveVolume(spark, run_dir(spark, "live_volume_5min"))
+    live.start(read_topic_files(spark, root, name_glob="topic_messages.parquet")).awaitTermination()
+    return live.read()
+
+
 def topic_to_raw_job(spark: SparkSession, root: str) -> DataFrame:
     """Land the topic, then load the lake into an empty raw table by polls of its commits; returns that table."""
     configure(spark)
@@ -96,6 +105,11 @@ TOPIC_TO_RAW_SQL = (
     "from (" + LAND_STREAM_SQL + ")"
 )
 
+LIVE_VOLUME_5MIN_SQL = (
+    "select time_bucket(interval 5 minute, close_time) as kline_5min, symbol, sum(volume) as total_volume, count(*) as candles\n"
+    "from (" + DEDUP_SQL_TEMPLATE.format(src="(" + TOPIC_TO_RAW_SQL + ")") + ") group by 1, 2"
+)
+
 FEED_TO_LAKE_SQL = (
     "select symbol, open_time, close_time, open, high, low, close, volume, trades,\n"
     "  date_trunc('second', ingested_at) as ingested_at,\n"
