@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turns of a conversation that one row holds; longer ones go on in the next.
+#: Turns that are put in order at once; longer conversations are joined from such blocks.
 BLOCK_TURNS = 1000
 TRAINED_ROLE = "assistant"
 
@@ -33,11 +33,9 @@ def _parts() -> Column:
 def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     """Prompt and masked completions of each conversation that both tables hold.
 
-    Both tables have conv_id, turn, role and text.  Result: conv_id, block
-    (0 for the first ``BLOCK_TURNS`` turns), prompt (text), chosen and rejected
-    (arrays of (text, trained) in order), n_prompt_turns, n_blocks (rows of the
-    conversation).  With more than one, the whole prompt and completions are
-    those of all its rows, joined in order of block.
+    Both tables have conv_id, turn, role and text.  One row per conversation:
+    conv_id, prompt (text), chosen and rejected (arrays of (text, trained) in
+    order) and n_prompt_turns.
 
     Repeated rows count once.  Turns with the same number are one turn, their
     rows in order of role and text.  A null turn number comes before turn 0, a
@@ -64,7 +62,6 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
             F.min(F.when((F.col("difference") != 0) | (F.col("more") != 0), F.col("turn"))).alias("fork"),
             F.max("c").alias("in_chosen"),
             F.min("r").alias("only_chosen"),
-            F.size(F.collect_set(block)).cast("long").alias("n_blocks"),
         )
         .where(F.col("in_chosen") & ~F.col("only_chosen"))
     )
@@ -75,7 +72,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         rows = F.collect_list(F.when(F.col("part") == name, F.struct("turn", "role", "text", "parts")))
         return F.flatten(F.transform(F.array_sort(rows), lambda row: row["parts"]))
 
-    return (
+    blocks = (
         turns.join(forks, "conv_id")
         .withColumn("part", part)
         .where((F.col("part") != "prompt") | F.col("is_chosen"))
@@ -86,6 +83,15 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
             segments("chosen").alias("chosen"),
             segments("rejected").alias("rejected"),
             F.count_distinct(F.when(F.col("part") == "prompt", F.col("turn"))).alias("n_prompt_turns"),
-            F.first("n_blocks").alias("n_blocks"),
         )
     )
+
+    def joined(name: str) -> Column:
+        return F.transform(F.array_sort(F.collect_list(F.struct("block", name))), lambda row: row[name])
+
+    return blocks.groupBy("conv_id").agg(
+        F.array_join(joined("prompt"), "").alias("prompt"),
+        F.flatten(joined("chosen")).alias("chosen"),
+        F.flatten(joined("rejected")).alias("rejected"),
+        F.sum("n_prompt_turns").alias("n_prompt_turns"),
+    )

@@ -104,7 +104,7 @@ def _sampled(df: DataFrame, rows: int) -> DataFrame:
 
 def _feature_rows(docs: DataFrame) -> np.ndarray:
     found = map_texts(docs, lambda batch: {"x": [features(t) for t in batch["text"].to_pylist()]}, "x array<double>")
-    return np.array([row.x for row in found.collect()])
+    return np.array([row.x for row in found.collect()]).reshape(-1, len(features("")))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model:
@@ -112,17 +112,19 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
     ``labels`` has doc_id and quality (1 good, 0 bad, null unknown).  Labelled
     rows outside the held-out third give the positives, and the share of
-    positives among them is the class prior.
+    positives among them is the class prior.  Without any positive every score is 0.5.
     """
     seen = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
     prior = seen.agg(F.avg("quality")).first()[0]
+    width = len(features(""))
+    nothing = Model(np.zeros(width), np.ones(width), np.zeros(width + 1))
     if not prior:
-        raise ValueError("no positive labels to learn from")
+        return nothing
     # At most about FIT_ROWS ids.
     chosen = F.broadcast(_sampled(seen.where("quality = 1"), FIT_ROWS).select("doc_id"))
     positive = _feature_rows(docs.join(chosen, "doc_id", "left_semi"))
     unlabelled = _feature_rows(_sampled(docs.select("doc_id", "text"), FIT_ROWS))
-    return fit(positive, unlabelled, min(prior, 0.99))
+    return fit(positive, unlabelled, min(prior, 0.99)) if len(positive) and len(unlabelled) else nothing
 
 
 def quality_scores(docs: DataFrame, model: Model) -> DataFrame:

@@ -87,8 +87,10 @@ def test_classifier_scores_odd_texts(spark):
     model = train(docs, labels)
     scores = quality_scores(frame(spark, [None, "", "x" * 200_000]), model).collect()
     assert len(scores) == 3 and all(0 <= r.score <= 1 for r in scores)
-    with pytest.raises(ValueError):
-        train(docs, labels.limit(0))
+    for docs, labels in ((docs, labels.limit(0)), (docs.limit(0), labels), (docs, labels.where("quality = 0"))):
+        scores = quality_scores(frame(spark, ["some text", None]), train(docs, labels))
+        assert [r.score for r in scores.collect()] == [0.5, 0.5]
+    assert quality_scores(docs.limit(0), model).count() == 0
 
 
 def assert_packed(rows, texts, length):
@@ -141,14 +143,17 @@ def test_preference_pairs(spark):
     assert format_preferences(frames[0].limit(0), frames[1]).count() == 0
 
 
-def test_long_conversations_tell_their_blocks(spark):
+def test_long_conversations_are_one_row(spark):
     # Made-up chat turns for the test; the conversations part after turn 1,000.
     schema = "conv_id long, turn long, role string, text string"
-    start = [(1, i, "user", f"turn {i}") for i in range(1005)]
+    start = [(1, i, "user", f"turn {i}") for i in range(2005)]
+    after = [(1, i, "user", f"turn {i}") for i in range(2006, 3100)]
     frames = [
-        spark.createDataFrame([*start, (1, 1005, "assistant", answer), (2, 0, "assistant", answer)], schema)
+        spark.createDataFrame([*start, (1, 2005, "assistant", answer), *after, (2, 0, "assistant", answer)], schema)
         for answer in ("yes", "no")
     ]
-    rows = format_preferences(*frames).orderBy("conv_id", "block").collect()
-    assert [(r.conv_id, r.block, r.n_blocks) for r in rows] == [(1, 0, 2), (1, 1, 2), (2, 0, 1)]
-    assert "".join(r.prompt for r in rows[:2]) == "".join(f"<|user|>\nturn {i}<|end|>\n" for i in range(1005))
+    long, short = format_preferences(*frames).orderBy("conv_id").collect()
+    assert long.prompt == "".join(f"<|user|>\nturn {i}<|end|>\n" for i in range(2005)) and long.n_prompt_turns == 2005
+    rest = "".join(f"<|user|>\nturn {i}<|end|>\n" for i in range(2006, 3100))
+    assert "".join(s.text for s in long.rejected) == "<|assistant|>\nno<|end|>\n" + rest
+    assert (short.prompt, [tuple(s) for s in short.chosen]) == ("", [("<|assistant|>\n", False), ("yes<|end|>\n", True)])
