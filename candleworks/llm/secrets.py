@@ -39,25 +39,49 @@ BIN = 0.05
 LOWEST_P = 1e-12
 
 
+#: Matches of a text that are placed at once.
+GROUP = 200
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def located(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches: array of (start, end, value), in code points, end exclusive."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
 
+    def length(pair: Column) -> Column:
+        return (F.length(pair["gap"]) + F.length(pair["value"])).cast("long")
+
     def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        end = done["at"] + length(pair)
+        span = F.struct((end - F.length(pair["value"])).alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
 
+    def spans(group: Column) -> Column:
+        first = F.struct(group["start"].alias("at"), none.alias("spans"))
+        return F.aggregate(group["pairs"], first, step, lambda done: done["spans"])
+
+    def next_group(done: Column, pairs: Column) -> Column:
+        total = F.aggregate(pairs, F.lit(0).cast("long"), lambda total, pair: total + length(pair))
+        group = F.struct(done["at"].alias("start"), pairs.alias("pairs"))
+        return F.struct((done["at"] + total).alias("at"), F.array_append(done["groups"], group).alias("groups"))
+
+    def walked(pairs: Column) -> Column:
+        # Appending copies an array, so long lists are walked in groups.
+        starts = F.sequence(F.lit(1), F.size(pairs), F.lit(GROUP))
+        groups = F.transform(starts, lambda start: F.slice(pairs, start, GROUP))
+        empty = F.array().cast("array<struct<start:bigint,pairs:array<struct<gap:string,value:string>>>>")
+        first = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("groups"))
+        return F.flatten(F.transform(F.aggregate(groups, first, next_group, lambda done: done["groups"]), spans))
+
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # What follows the last match has no value.
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("value"))
-    walked = F.aggregate(
-        F.slice(pairs, 1, F.size(matches)),
-        F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")),
-        step,
-        lambda done: done["spans"],
-    )
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    found = _let(pairs, lambda pairs: _let(F.slice(pairs, 1, F.size(pairs) - 1), walked))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def _upper_tail(z: Column) -> Column:
