@@ -182,6 +182,40 @@ def volume_peaks(fact: DataFrame) -> DataFrame:
     )
 
 
+def return_correlations(fact: DataFrame, min_days: int = 3) -> DataFrame:
+    """How closely the daily returns of every two symbols move together: symbol_a, symbol_b, days, correlation.
+
+    A symbol's price on a day is its last close, its return the change since
+    the calendar day before.  Pairs with fewer than ``min_days`` common days are
+    left out; the correlation is NULL when either series is constant.  Days are
+    few, so two symbols meet on at most one row a day.
+    """
+    last = F.max_by("close", F.struct("close_time", "ingested_at", "close"))
+    prices = (
+        fact.where("symbol is not null and close_time is not null and close is not null")
+        .groupBy("symbol", F.to_date("close_time").alias("day"))
+        .agg(last.alias("price"))
+    )
+    before = Window.partitionBy("symbol").orderBy("day")
+    returns = (
+        prices.withColumn("old_day", F.lag("day").over(before))
+        .withColumn("old_price", F.lag("price").over(before))
+        .where((F.date_add("old_day", 1) == F.col("day")) & (F.col("old_price") > 0))
+        .select("symbol", "day", (F.col("price") / F.col("old_price") - 1).alias("change"))
+    )
+    a, b = returns.toDF("symbol_a", "day", "a"), returns.toDF("symbol_b", "day", "b")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    share = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), share))
+    return (
+        a.join(b, "day")
+        .where("symbol_a < symbol_b")
+        .groupBy("symbol_a", "symbol_b")
+        .agg(F.count("*").alias("days"), F.when(varies, correlation).alias("correlation"))
+        .where(F.col("days") >= min_days)
+    )
+
+
 def register_views(spark: SparkSession, fact: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF) -> list[str]:
     """Serve the three reports as named temporary views."""
     views = {
@@ -202,6 +236,11 @@ def candles_1m_job(spark: SparkSession, root: str) -> DataFrame:
     return candles_1m(read_table(spark, root, "kline_fact"))
 
 
+def return_correlations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of every two symbols' daily returns over the fact's whole history."""
+    return return_correlations(read_table(spark, root, "kline_fact"))
+
+
 def candle_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     """Gaps in every symbol's one-second series in the fact."""
     return candle_gaps(read_table(spark, root, "kline_fact"))
@@ -360,3 +399,17 @@ where not exists (select 1 from kline_fact f where f.symbol = d.symbol
 LOAD_SYMBOLS_SQL = """
 select distinct symbol, full_name, category, launch_year from symbol_dim where symbol is not null
 """
+
+RETURN_CORRELATIONS_SQL = """
+with p as (
+  select symbol, cast(close_time as date) as day, close from kline_fact
+  where symbol is not null and close_time is not null and close is not null
+  qualify row_number() over (partition by symbol, cast(close_time as date)
+    order by close_time desc, ingested_at desc nulls last, close desc) = 1),
+r as (select n.symbol, n.day, n.close / o.close - 1 as change
+      from p n join p o on n.symbol = o.symbol and o.day = n.day - 1 where o.close > 0)
+select a.symbol as symbol_a, b.symbol as symbol_b, count(*) as days,
+       case when min(a.change) < max(a.change) and min(b.change) < max(b.change)
+            then corr(a.change, b.change) end as correlation
+from r a join r b on a.day = b.day and a.symbol < b.symbol group by 1, 2 having count(*) >= 3
+"""

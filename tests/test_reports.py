@@ -16,6 +16,7 @@ CASES = [
     (reports.symbols_without_dimension_job, reports.SYMBOLS_WITHOUT_DIMENSION_SQL),
     (reports.load_symbols_job, reports.LOAD_SYMBOLS_SQL),
     (reports.stale_symbols_job, reports.STALE_SYMBOLS_SQL),
+    (reports.return_correlations_job, reports.RETURN_CORRELATIONS_SQL),
 ]
 
 
@@ -95,3 +96,21 @@ def test_hand_written_reports(spark):
     zero = fact.withColumn("volume", fact.volume * 0)
     assert all(r[2] is None for r in spark_rows(reports.volume_share_24h(zero, as_of)))
     assert spark_rows(reports.volume_share_24h(fact.limit(0), as_of)) == []
+
+
+def test_correlations_of_known_series(spark):
+    # A doubles and halves, B does the same at ten times the price, C does the opposite, D stands still.
+    prices = {"A": [1, 2, 1, 2, 1], "B": [10, 20, 10, 20, 10], "C": [2, 1, 2, 1, 2], "D": [5, 5, 5, 5, 5], "E": [1, 2, None, 1, 3]}
+    days = [dt.datetime(2024, 1, 1, 12) + dt.timedelta(days=n) for n in range(5)]
+    rows = [(s, day, float(p), day) for s, ps in prices.items() for day, p in zip(days, ps, strict=True) if p is not None]
+    rows += rows[:3] + [("A", days[0] - dt.timedelta(hours=1), 77.0, days[4])]
+    fact = spark.createDataFrame(rows, "symbol string, close_time timestamp, close double, ingested_at timestamp")
+    got = {(r.symbol_a, r.symbol_b): (r.days, r.correlation) for r in reports.return_correlations(fact).collect()}
+    assert got == {
+        ("A", "B"): (4, pytest.approx(1)),
+        ("A", "C"): (4, pytest.approx(-1)),
+        ("B", "C"): (4, pytest.approx(-1)),
+        ("A", "D"): (4, None),
+        ("B", "D"): (4, None),
+        ("C", "D"): (4, None),
+    }
