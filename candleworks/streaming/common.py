@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from candleworks.session import configure
+
 CHECKPOINT_INTERVAL = "30 seconds"
 # Input of one micro-batch: a backfill runs as many batches, each of which the cluster can cache.
 BATCH_BYTES = 64 << 30
@@ -27,3 +32,22 @@ def start(writer, checkpoint: str, available_now: bool = True, interval: str = C
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def read_files(
+    spark: SparkSession, schema: T.StructType, path: str, name_glob: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Stream rows from the Parquet files of a folder.
+
+    ``name_glob`` selects entries of the folder by name, e.g. one table among
+    others; a table is a file or a folder of files.  A backfill is cut into
+    batches of ``max_files`` files, or else by size.
+    """
+    configure(spark)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    # In braces even a plain name is a pattern: a stream's path can be a single file only as a match of one.
+    return reader.parquet(f"{path.rstrip('/')}/{{{name_glob}}}" if name_glob else path)

@@ -53,7 +53,7 @@ from candleworks.operators.watermarks import (
     bucket_start,
     decide,
 )
-from candleworks.session import configure, list_names, make_dirs, publish_once, read_text, write_marker
+from candleworks.session import configure, list_names, make_dirs, path_exists, publish_once, read_text, write_marker
 from candleworks.streaming.common import BATCH_BYTES, batch_name, parse_batch_name, start
 
 #: Batches of committed buckets after which they are merged into one base.
@@ -121,7 +121,9 @@ class LakeLanding:
     # Reading ------------------------------------------------------------------
 
     def read_data(self) -> DataFrame:
-        """Committed lake rows."""
+        """Committed lake rows; none before the first commit."""
+        if not path_exists(self.spark, self.data):
+            return self.spark.createDataFrame([], schemas.LAKE)
         return self.spark.read.schema(schemas.LAKE).parquet(self.data)
 
     def read_landed(self, batches: list[int] | None = None) -> DataFrame:

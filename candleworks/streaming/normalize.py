@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from candleworks import schemas
 from candleworks.operators import frames as fr
-from candleworks.session import configure, list_names, publish_once
-from candleworks.streaming.common import BATCH_BYTES, CHECKPOINT_INTERVAL, batch_name, parse_batch_name, start
+from candleworks.session import list_names, publish_once
+from candleworks.streaming.common import BATCH_BYTES, CHECKPOINT_INTERVAL, batch_name, parse_batch_name, read_files, start
 
 TOPIC_PARTITIONS = 10
 TOPIC_FILE_COLUMNS = ["topic_partition", "topic_offset", "msg_timestamp", "msg_key", "msg_value", "frame_id"]
@@ -139,16 +139,8 @@ class FeedNormalizer:
 
 
 def read_frame_files(spark: SparkSession, path: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream captured frames from Parquet files with the declared frame schema."""
-    configure(spark)
-    reader = spark.readStream.schema(schemas.FRAMES)
-    if not max_files:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(path)
+    """Stream captured frames from Parquet files with the declared frame schema; see ``read_files``."""
+    return read_files(spark, schemas.FRAMES, path, name_glob, max_files)
 
 
 def read_topic_stream(spark: SparkSession, normalizer_topic: str) -> DataFrame:

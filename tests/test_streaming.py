@@ -123,3 +123,32 @@ def test_kafka_writer_gets_the_normalized_messages(spark):
     start(writer, run_dir(spark, "kafka")).awaitTermination()
     expected = spark_rows(ingest.normalize_feed_batch_job(spark, root).select("key", "value"))
     assert expected and sorted(spark_rows(spark.table("published"))) == sorted(expected)
+
+
+def table_folders(spark, root, *names):
+    """The given tables again, each as a folder of two files."""
+    from candleworks.session import run_dir
+    from candleworks.sources.tables import read_table, table_path
+
+    copy = run_dir(spark, "tables")
+    for name in names:
+        read_table(spark, root, name).repartition(2).write.parquet(table_path(copy, name))
+    return copy
+
+
+def test_frames_in_a_folder_of_files_reach_the_lake(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lake = jobs.feed_to_lake_job(spark, table_folders(spark, root, "feed_frames", "symbol_dim"))
+    assert_matches_sql(lake, root, jobs.FEED_TO_LAKE_SQL)
+
+
+def test_frames_without_candles_leave_an_empty_lake(spark):
+    from candleworks import schemas
+    from candleworks.session import run_dir
+    from candleworks.sources.tables import table_path
+
+    root = run_dir(spark, "no-candles")
+    for name in ("feed_frames", "symbol_dim"):
+        spark.createDataFrame([], schemas.TABLES[name]).write.parquet(table_path(root, name))
+    lake = jobs.feed_to_lake_job(spark, root)
+    assert lake.schema == schemas.LAKE and lake.count() == 0
