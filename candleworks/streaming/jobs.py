@@ -13,7 +13,7 @@ from candleworks.plans.models import BUILD_STAGING_FULL_SQL, DEDUP_SQL_TEMPLATE
 from candleworks.session import configure, make_dirs, run_dir
 from candleworks.sources.lake import read_raw
 from candleworks.sources.tables import read_table
-from candleworks.streaming.common import BATCH_BYTES
+from candleworks.streaming.common import read_files
 from candleworks.streaming.landing import LakeLanding, land_stream, read_topic_files
 from candleworks.streaming.live import LiveVolume
 from candleworks.streaming.normalize import FeedNormalizer, read_frame_files, read_topic_stream
@@ -83,8 +83,7 @@ def stream_staging_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     from candleworks.streaming.staging import StagingStream
 
     configure(spark)
-    raw = spark.readStream.schema(schemas.RAW).option("pathGlobFilter", "raw_klines.parquet")
-    raw = raw.option("maxBytesPerTrigger", BATCH_BYTES).parquet(root)
+    raw = read_files(spark, schemas.RAW, root, name_glob="raw_klines.parquet")
     stream = StagingStream(spark, run_dir(spark, "stream_staging_upsert"))
     stream.start(raw).awaitTermination()
     return stream.read()

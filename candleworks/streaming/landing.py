@@ -53,8 +53,8 @@ from candleworks.operators.watermarks import (
     bucket_start,
     decide,
 )
-from candleworks.session import configure, list_names, make_dirs, path_exists, publish_once, read_text, write_marker
-from candleworks.streaming.common import BATCH_BYTES, batch_name, parse_batch_name, start
+from candleworks.session import list_names, make_dirs, path_exists, publish_once, read_text, write_marker
+from candleworks.streaming.common import batch_name, parse_batch_name, read_files, start
 
 #: Batches of committed buckets after which they are merged into one base.
 MERGE_AFTER = 50
@@ -398,20 +398,8 @@ class LakeLanding:
 
 
 def read_topic_files(spark: SparkSession, path: str, name_glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream topic records from Parquet files (the file-backed topic).
-
-    ``name_glob`` limits the files read, e.g. to one table file in a folder;
-    a backfill is cut into batches of ``max_files`` files, or else by size.
-    """
-    configure(spark)
-    reader = spark.readStream.schema(schemas.TOPIC)
-    if not max_files:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(path)
+    """Stream topic records from Parquet files (the file-backed topic); see ``read_files``."""
+    return read_files(spark, schemas.TOPIC, path, name_glob, max_files)
 
 
 def kafka_topic_reader(spark: SparkSession, servers: str, topic: str = "klines", starting: str = "latest") -> DataFrame:

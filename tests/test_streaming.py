@@ -152,3 +152,16 @@ def test_frames_without_candles_leave_an_empty_lake(spark):
         spark.createDataFrame([], schemas.TABLES[name]).write.parquet(table_path(root, name))
     lake = jobs.feed_to_lake_job(spark, root)
     assert lake.schema == schemas.LAKE and lake.count() == 0
+
+
+@pytest.mark.parametrize(
+    "job,sql,table",
+    [
+        (jobs.land_stream_job, jobs.LAND_STREAM_SQL, "topic_messages"),
+        (jobs.live_volume_5min_job, jobs.LIVE_VOLUME_5MIN_SQL, "topic_messages"),
+        (jobs.stream_staging_upsert_job, jobs.STREAM_STAGING_UPSERT_SQL, "raw_klines"),
+    ],
+)
+def test_tables_in_a_folder_of_files_are_streamed_whole(spark, job, sql, table):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert_matches_sql(job(spark, table_folders(spark, root, table)), root, sql)
