@@ -165,3 +165,9 @@ def test_frames_without_candles_leave_an_empty_lake(spark):
 def test_tables_in_a_folder_of_files_are_streamed_whole(spark, job, sql, table):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert_matches_sql(job(spark, table_folders(spark, root, table)), root, sql)
+
+
+def test_topic_in_a_folder_of_files_reaches_the_raw_table(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = jobs.topic_to_raw_job(spark, table_folders(spark, root, "topic_messages"))
+    assert_matches_sql(raw, root, jobs.TOPIC_TO_RAW_SQL)
