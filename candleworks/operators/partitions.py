@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleworks.session import list_names, make_dirs, move_path, path_exists, write_marker
+from candleworks.session import for_each, list_names, make_dirs, move_path, path_exists, write_marker
 
 PENDING = "_replacing"
 MARKER = "_SUCCESS"
@@ -35,13 +35,14 @@ def finish_replacement(spark: SparkSession, table: str) -> None:
         return
     replaced = f"{table}/_replaced-{uuid.uuid4().hex[:12]}"
     current = set(list_names(spark, table))
-    for name in list_names(spark, pending):
-        if "=" not in name:
-            continue
+
+    def finish(name: str) -> None:
         if name in current:
             move_path(spark, f"{table}/{name}", f"{replaced}/{name}")
         if list_names(spark, f"{pending}/{name}"):
             move_path(spark, f"{pending}/{name}", f"{table}/{name}")
+
+    for_each(finish, [n for n in list_names(spark, pending) if "=" in n])
     move_path(spark, pending, f"{replaced}/{PENDING}")
 
 
@@ -54,12 +55,16 @@ def replace_partitions(
     comes with a ``_SUCCESS`` marker of its own.
     """
     fresh = f"{table}/_writing-{uuid.uuid4().hex[:12]}"
-    rows.write.partitionBy(column).parquet(fresh)
+    # Nobody reads the new folder before it is moved, so each task may put its own files in place.
+    rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(column).parquet(fresh)
     written = set(list_names(spark, fresh))
-    for folder in (partition_folder(column, v) for v in values):
+
+    def complete(folder: str) -> None:
         if folder not in written:
             make_dirs(spark, f"{fresh}/{folder}")
         elif marked:
             write_marker(spark, f"{fresh}/{folder}/{MARKER}")
+
+    for_each(complete, {partition_folder(column, v) for v in values})
     move_path(spark, fresh, f"{table}/{PENDING}")
     finish_replacement(spark, table)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,10 @@ SESSION_SETTINGS = {
 }
 
 
+# Folders are moved and marked one by one, and a store answers each request after a while.
+_requests = ThreadPoolExecutor(16, "files")
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the pipeline depends on."""
     for key, value in SESSION_SETTINGS.items():
@@ -145,6 +151,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def for_each(action: Callable, items: Iterable) -> None:
+    """Call ``action``, a small change of files, for all items, several at a time.
+
+    All calls have ended when this returns, or raises the error of one that failed.
+    """
+    calls = [_requests.submit(action, item) for item in items]
+    wait(calls)
+    for call in calls:
+        call.result()
+
+
 def newest_change(spark: SparkSession, path: str) -> int:
     """Newest modification time of the files directly under ``path``, in epoch milliseconds."""
     fs, hpath = hadoop_path(spark, path)

@@ -53,7 +53,7 @@ from candleworks.operators.watermarks import (
     bucket_start,
     decide,
 )
-from candleworks.session import list_names, make_dirs, path_exists, publish_once, read_text, write_marker
+from candleworks.session import for_each, list_names, make_dirs, path_exists, publish_once, read_text, write_marker
 from candleworks.streaming.common import batch_name, parse_batch_name, read_files, start
 
 #: Batches of committed buckets after which they are merged into one base.
@@ -382,12 +382,12 @@ class LakeLanding:
         for df in (counts, counted, buckets):
             df.unpersist()
         self._merge_committed(key)
-        for row in due_now:
-            write_marker(
-                self.spark,
-                marker_path(self.data, row["folder_ts"]),
-                f"version={row['version']} rows={row['committed_rows']}\n",
-            )
+
+        def mark(row) -> None:
+            text = f"version={row['version']} rows={row['committed_rows']}\n"
+            write_marker(self.spark, marker_path(self.data, row["folder_ts"]), text)
+
+        for_each(mark, due_now)
         return labels
 
     # Query ------------------------------------------------------------------------
