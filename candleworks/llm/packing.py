@@ -67,13 +67,28 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         split = [self.words(text) for text in texts]
-        parts = {word: self.parts(word) for word in set().union(*split).difference(self.known)}
+        joined = [self.joined(words) for words in split]
+        # Most texts hold no new word; only the others are looked at word by word.
+        late = [i for i, ids in enumerate(joined) if ids is None]
+        self.learn(set().union(*[split[i] for i in late]).difference(self.known))
+        for i in late:
+            joined[i] = self.joined(split[i])
+        return [np.frombuffer(ids, "<u4") for ids in joined]
+
+    def joined(self, words: list[str]) -> bytes | None:
+        """Ids of the words in order, or None if one is not known yet."""
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            return None
+
+    def learn(self, words: set[str]) -> None:
+        parts = {word: self.parts(word) for word in words}
         new = list(set().union(*parts.values()).difference(self.known))
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[part] = np.array(found.ids, "<u4").tobytes()
         for word, own in parts.items():
             self.known[word] = b"".join([self.known[part] for part in own])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
 
 def encoder(path: str) -> WordEncoder:
